@@ -1,0 +1,154 @@
+"""Plain SQL statements of what the warehouse jobs compute.
+
+Each constant is a self-contained query over the input tables registered as
+views under their own names (``listen_events``, ``song_catalog``, ...). They
+are written for a single-node SQL engine (DuckDB dialect) and serve as an
+independent statement of each result: the test suite runs them on small data
+and compares with the Spark jobs. They are not used by the jobs themselves.
+"""
+
+# Typed event log under the staging rules: overlong text and overflowing
+# user ids are dropped; user ids parse from integer text, else 0; lengths round.
+STAGED_EVENTS = """
+staged_events AS (
+  SELECT artist, auth, first_name AS firstname, gender, item_in_session AS iteminsession,
+         last_name AS lastname, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location,
+         method, page, CAST(round(registration) AS DECIMAL(18,0)) AS registration,
+         CAST(session_id AS INTEGER) AS sessionid, song, status, ts, user_agent AS useragent,
+         CASE WHEN regexp_full_match(trim(user_id), '-?[0-9]+')
+              THEN TRY_CAST(trim(user_id) AS INTEGER) ELSE 0 END AS userid
+  FROM listen_events
+  WHERE NOT coalesce(length(rtrim(artist)) > 256 OR length(rtrim(auth)) > 256
+          OR length(rtrim(first_name)) > 256 OR length(rtrim(gender)) > 256
+          OR length(rtrim(last_name)) > 256 OR length(rtrim(level)) > 256
+          OR length(rtrim(location)) > 256 OR length(rtrim(method)) > 256
+          OR length(rtrim(page)) > 256 OR length(rtrim(song)) > 256
+          OR length(rtrim(user_agent)) > 256, false)
+    AND NOT coalesce(regexp_full_match(trim(user_id), '-?[0-9]+')
+                     AND TRY_CAST(trim(user_id) AS INTEGER) IS NULL, false)
+)"""
+
+# Typed catalogue under the staging rules: overlong text dropped, numbers rounded.
+STAGED_SONGS = """
+staged_songs AS (
+  SELECT num_songs, artist_id, artist_name,
+         CAST(round(artist_latitude) AS DECIMAL(18,0)) AS artist_latitude,
+         CAST(round(artist_longitude) AS DECIMAL(18,0)) AS artist_longitude,
+         artist_location, song_id, title, CAST(round(duration) AS DECIMAL(18,0)) AS duration, year
+  FROM song_catalog
+  WHERE NOT coalesce(length(rtrim(artist_id)) > 256 OR length(rtrim(artist_name)) > 256
+          OR length(rtrim(artist_location)) > 256 OR length(rtrim(song_id)) > 256
+          OR length(rtrim(title)) > 256, false)
+)"""
+
+# Plays with their start time (epoch + ts div 1000 seconds).
+PLAYS = """
+all_plays AS (
+  SELECT *, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(ts // 1000) AS start_time
+  FROM staged_events WHERE page = 'NextSong'
+),
+known_plays AS (SELECT * FROM all_plays WHERE userid <> 0)"""
+
+_PRELUDE = "WITH " + STAGED_EVENTS + "," + STAGED_SONGS + "," + PLAYS
+
+EXACT_FACT_ROWS = _PRELUDE + """,
+exact_rows AS (
+  SELECT p.ts, p.iteminsession, p.start_time, p.userid, p.level, s.song_id AS songid,
+         s.artist_id AS artistid, p.sessionid, p.location, p.useragent AS user_agent
+  FROM known_plays p LEFT JOIN staged_songs s
+    ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
+)"""
+
+# The default fact: md5 of session, start time and the global play number.
+SONGPLAYS_EXACT = EXACT_FACT_ROWS + """
+SELECT md5(CAST(sessionid AS VARCHAR) || CAST(start_time AS VARCHAR) || CAST(
+         row_number() OVER (ORDER BY ts ASC NULLS LAST, sessionid ASC NULLS LAST,
+           iteminsession ASC NULLS LAST, start_time ASC NULLS LAST, userid ASC NULLS LAST,
+           level ASC NULLS LAST, songid ASC NULLS LAST, artistid ASC NULLS LAST,
+           location ASC NULLS LAST, user_agent ASC NULLS LAST) AS VARCHAR)) AS playid,
+       start_time, userid, level, songid, artistid, sessionid, location, user_agent
+FROM exact_rows"""
+
+# The tolerant fact: trimmed lower-case text, durations within 2, serial key.
+SONGPLAYS_TOLERANT = _PRELUDE + """,
+tolerant_rows AS (
+  SELECT p.ts, p.iteminsession, p.start_time, p.userid, p.level, s.song_id AS songid,
+         s.artist_id AS artistid, p.sessionid, p.location, p.useragent AS user_agent
+  FROM known_plays p LEFT JOIN staged_songs s
+    ON lower(trim(p.song)) = lower(trim(s.title))
+   AND lower(trim(p.artist)) = lower(trim(s.artist_name))
+   AND abs(coalesce(p.length, 0) - coalesce(s.duration, 0)) < 2
+)
+SELECT CAST(row_number() OVER (ORDER BY ts ASC NULLS LAST, sessionid ASC NULLS LAST,
+           iteminsession ASC NULLS LAST, start_time ASC NULLS LAST, userid ASC NULLS LAST,
+           level ASC NULLS LAST, songid ASC NULLS LAST, artistid ASC NULLS LAST,
+           location ASC NULLS LAST, user_agent ASC NULLS LAST) AS BIGINT) AS playid,
+       start_time, userid, level, songid, artistid, sessionid, location, user_agent
+FROM tolerant_rows"""
+
+# The session-keyed fact over all plays, anonymous user 0 included.
+SONGPLAYS_SESSION_KEY = _PRELUDE + """
+SELECT md5(CAST(p.sessionid AS VARCHAR) || CAST(p.start_time AS VARCHAR)) AS playid,
+       p.start_time, p.userid, p.level, s.song_id AS songid, s.artist_id AS artistid,
+       p.sessionid, p.location, p.useragent AS user_agent
+FROM all_plays p LEFT JOIN staged_songs s
+  ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration"""
+
+# Users as of their latest play (NULL ts greatest, ties by the other columns).
+USERS_LATEST = _PRELUDE + """
+SELECT userid, first_name, last_name, gender, level FROM (
+  SELECT userid, firstname AS first_name, lastname AS last_name, gender, level,
+         row_number() OVER (PARTITION BY userid ORDER BY ts DESC NULLS FIRST,
+           sessionid DESC NULLS FIRST, iteminsession DESC NULLS FIRST,
+           firstname DESC NULLS FIRST, lastname DESC NULLS FIRST, gender DESC NULLS FIRST,
+           level DESC NULLS FIRST) AS rn
+  FROM known_plays) WHERE rn = 1"""
+
+USERS_DISTINCT = _PRELUDE + """
+SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level FROM known_plays"""
+
+USERS_DISTINCT_ALL = _PRELUDE + """
+SELECT DISTINCT userid, firstname AS first_name, lastname AS last_name, gender, level FROM all_plays"""
+
+SONGS_DIM = _PRELUDE + """
+SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration
+FROM staged_songs WHERE song_id IS NOT NULL"""
+
+SONGS_DIM_KEEP_NULLS = _PRELUDE + """
+SELECT DISTINCT song_id AS songid, title, artist_id AS artistid, year, duration FROM staged_songs"""
+
+ARTISTS_DIM = _PRELUDE + """
+SELECT DISTINCT artist_id AS artistid, artist_name AS name, artist_location AS location,
+       artist_latitude AS lattitude, artist_longitude AS longitude
+FROM staged_songs WHERE artist_id IS NOT NULL"""
+
+ARTISTS_DIM_KEEP_NULLS = _PRELUDE + """
+SELECT DISTINCT artist_id AS artistid, artist_name AS name, artist_location AS location,
+       artist_latitude AS lattitude, artist_longitude AS longitude FROM staged_songs"""
+
+# Calendar parts; DuckDB's dayofweek already counts Sunday as 0.
+_CALENDAR = """start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday"""
+
+TIME_DIM = _PRELUDE + f"""
+SELECT {_CALENDAR} FROM (SELECT DISTINCT start_time FROM known_plays WHERE ts IS NOT NULL)"""
+
+TIME_PER_PLAY = _PRELUDE + f"""
+SELECT {_CALENDAR} FROM all_plays p LEFT JOIN staged_songs s
+  ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration"""
+
+MATCH_COUNTS = _PRELUDE + """,
+tolerant_rows AS (
+  SELECT s.song_id FROM known_plays p LEFT JOIN staged_songs s
+    ON lower(trim(p.song)) = lower(trim(s.title)) AND lower(trim(p.artist)) = lower(trim(s.artist_name))
+   AND abs(coalesce(p.length, 0) - coalesce(s.duration, 0)) < 2),
+exact_rows AS (
+  SELECT s.song_id FROM known_plays p LEFT JOIN staged_songs s
+    ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration),
+session_rows AS (
+  SELECT s.song_id FROM all_plays p LEFT JOIN staged_songs s
+    ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration)
+SELECT 'exact' AS variant, count(*) AS fact_rows, count(song_id) AS matched_rows FROM exact_rows
+UNION ALL SELECT 'tolerant', count(*), count(song_id) FROM tolerant_rows
+UNION ALL SELECT 'session_key', count(*), count(song_id) FROM session_rows"""
