@@ -8,13 +8,22 @@ folder (``spark.checkpoint.dir``), in a warehouse named after the job.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators import quality
+from encore.operators.staging import event_row_reason
+from encore.functions.numbers import parse_user_id
 from encore.plans import dimensions as dims
-from encore.plans import facts
-from encore.sources.inputs import listen_events, song_catalog, staged_events, staged_songs
+from encore.plans import facts, ingest
+from encore.plans import warehouse as wh_plans
+from encore.sources.files import CATALOGUE_FILES_SCHEMA, LOG_LINES_SCHEMA
+from encore.sources.inputs import listen_events, read_table, song_catalog, staged_events, staged_songs
+from encore.sources.tables import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 def _inputs(spark, data_dir):
@@ -97,3 +106,189 @@ def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.time_per_play(songplays_session_key(spark, data_dir))
+
+
+# -- raw staging loads ----------------------------------------------------------
+
+def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines ``(log_file, line_no, line)`` read with an explicit schema."""
+    return spark.read.schema(LOG_LINES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/log_lines.parquet")
+
+
+def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw catalogue files ``(path, content)`` read with an explicit schema."""
+    return spark.read.schema(CATALOGUE_FILES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/song_files.parquet")
+
+
+def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw log lines into ``staging_events``, quarantining rejected lines.
+
+    Publishes ``staging_events`` and ``staging_events_rejected`` (replacing
+    earlier loads), logs the file and line counts, and returns the published
+    staging table.
+    """
+    classified = ingest.classify_log_lines(log_lines(spark, data_dir))
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, "staging"))
+    staged = wh.write_version("staging_events", ingest.accepted_events(classified))
+    rejected = wh.write_version("staging_events_rejected", ingest.quarantined_lines(classified))
+    counts = ingest.log_ingest_counts(classified).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("parsed").alias("parsed"),
+        F.sum("loaded").alias("loaded"), F.sum("rejected").alias("rejected")).first()
+    wh.commit("staging_events", staged)
+    wh.commit("staging_events_rejected", rejected)
+    log.info("staging_events: %s files, %s parsed, %s loaded, %s rejected",
+             counts["files"], counts["parsed"], counts["loaded"], counts["rejected"])
+    return wh.read("staging_events")
+
+
+def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load catalogue files of the six default folders into ``staging_songs``.
+
+    Unreadable files are skipped, rejected records are quarantined with path
+    and reason; returns the published staging table.
+    """
+    classified = ingest.classify_song_files(song_files(spark, data_dir))
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, "staging"))
+    staged = wh.write_version("staging_songs", ingest.accepted_songs(classified))
+    rejected = wh.write_version("staging_songs_rejected", ingest.rejected_song_records(classified))
+    counts = ingest.song_ingest_counts(classified).first()
+    wh.commit("staging_songs", staged)
+    wh.commit("staging_songs_rejected", rejected)
+    log.info("staging_songs: %s files, %s parsed, %s loaded, %s rejected",
+             counts["files"], counts["parsed"], counts["loaded"], counts["rejected"])
+    return wh.read("staging_songs")
+
+
+def malformed_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine report: every non-blank log line the event load rejects, with its reason."""
+    return ingest.quarantined_lines(ingest.classify_log_lines(log_lines(spark, data_dir)))
+
+
+def rejected_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine report of unreadable catalogue files and rejected records."""
+    return ingest.rejected_song_records(ingest.classify_song_files(song_files(spark, data_dir)))
+
+
+def log_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines, blank, parsed, loaded and rejected."""
+    return ingest.log_ingest_counts(ingest.classify_log_lines(log_lines(spark, data_dir)))
+
+
+def invalid_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed event-log rows that staging sets aside, with the reason."""
+    ev = listen_events(spark, data_dir)
+    return (ev.select("log_file", "ts", "session_id", "item_in_session", "user_id", "page",
+                      event_row_reason(ev).alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def normalize_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw user id text with the warehouse user id and its row count.
+
+    Integer text beyond 32 bits maps to NULL (staging rejects those rows).
+    """
+    return (listen_events(spark, data_dir).groupBy(F.col("user_id").alias("raw_user_id"))
+            .agg(F.count(F.lit(1)).alias("events"))
+            .select("raw_user_id", _user_id_of("raw_user_id").alias("userid"), "events"))
+
+
+def _user_id_of(col_name: str):
+    userid, overflow = parse_user_id(F.col(col_name))
+    return F.when(overflow, F.lit(None)).otherwise(userid).cast("int")
+
+
+# -- quality ----------------------------------------------------------------------
+
+def _default_tables(spark, data_dir):
+    ev, songs = _inputs(spark, data_dir)
+    return {"staging_events": ev, "staging_songs": songs,
+            "songplays": facts.songplays_exact(ev, songs), "users": dims.users_latest(ev),
+            "songs": dims.songs_dim(songs), "artists": dims.artists_dim(songs),
+            "time": dims.time_dim(ev)}
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emptiness and NULL-key checks of the seven default tables (13 rows).
+
+    The report is returned in full; :func:`encore.operators.quality.raise_on_failure`
+    turns a failed check into an error naming the first failure.
+    """
+    tables = _default_tables(spark, data_dir)
+    rules = [quality.TableRules(t, tables[t], wh_plans.NOT_NULL.get(t, [])) for t in wh_plans.WAREHOUSE_TABLES]
+    report = quality.check_tables(rules, with_unique=False, group_by_check=True)
+    rows = report.collect()
+    failure = quality.first_failure(rows)
+    if failure:
+        log.warning("quality gate: %s", failure)
+    return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
+
+
+def _tolerant_tables(spark, data_dir):
+    ev, songs = _inputs(spark, data_dir)
+    fact = facts.songplays_tolerant(ev, songs)
+    return {"songplays": fact, "users": dims.users_distinct(ev), "songs": dims.songs_dim(songs),
+            "artists": dims.artists_dim(songs), "time": dims.time_dim_from_fact(fact)}
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every primary-key and NOT NULL violation of the tolerant variant's tables."""
+    tables = _tolerant_tables(spark, data_dir)
+    required = {"songplays": ["playid", "start_time", "userid"], "users": ["userid"],
+                "songs": ["songid"], "artists": ["artistid"], "time": ["start_time"]}
+    rules = [quality.TableRules(t, tables[t], required[t], wh_plans.UNIQUE[t]) for t in required]
+    return quality.constraint_violations(rules)
+
+
+def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids occurring in more than one row of the distinct-tuple users dimension."""
+    users = dims.users_distinct(staged_events(spark, data_dir))
+    return quality.duplicate_keys(users, ["userid"], "rows")
+
+
+# -- warehouse refresh ------------------------------------------------------------
+
+def _refresh(spark, data_dir, variant):
+    root = warehouse_root(spark, data_dir, f"refresh-{variant}")
+    return wh_plans.refresh_warehouse(spark, log_lines(spark, data_dir), song_files(spark, data_dir),
+                                      root, variant=variant, raise_on_failure=False)
+
+
+def refresh_warehouse_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, check and publish the default warehouse from the raw files; returns the check report."""
+    return _refresh(spark, data_dir, "exact")
+
+
+def refresh_warehouse_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, check and publish the tolerant-match warehouse; returns the check report."""
+    return _refresh(spark, data_dir, "tolerant")
+
+
+def refresh_warehouse_session_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild, check and publish the session-keyed warehouse; returns the check report."""
+    return _refresh(spark, data_dir, "session_key")
+
+
+class _Interrupted(RuntimeError):
+    pass
+
+
+def rerun_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery drill: interrupt a default refresh right after the fact is
+    written (before anything is published), rerun it, and return the
+    published songplays, which equal one clean run's."""
+    root = warehouse_root(spark, data_dir, "recovery-exact")
+
+    def interrupt(step: str) -> None:
+        if step == "wrote songplays":
+            raise _Interrupted(step)
+
+    lines, files = log_lines(spark, data_dir), song_files(spark, data_dir)
+    try:
+        wh_plans.refresh_warehouse(spark, lines, files, root, "exact", raise_on_failure=False, on_step=interrupt)
+    except _Interrupted:
+        log.info("refresh interrupted after writing songplays; rerunning")
+    wh_plans.refresh_warehouse(spark, lines, files, root, "exact", raise_on_failure=False)
+    wh = Warehouse(spark, root)
+    if not wh.exists("songplays"):
+        raise quality.QualityCheckError("songplays failed its checks and was not published")
+    return wh.read("songplays")
