@@ -17,7 +17,7 @@ from encore.operators import quality
 from encore.operators.staging import event_row_reason
 from encore.functions.numbers import parse_user_id
 from encore.plans import dimensions as dims
-from encore.plans import facts, ingest
+from encore.plans import facts, ingest, reports
 from encore.plans import warehouse as wh_plans
 from encore.sources.files import CATALOGUE_FILES_SCHEMA, LOG_LINES_SCHEMA
 from encore.sources.inputs import listen_events, read_table, song_catalog, staged_events, staged_songs
@@ -292,3 +292,112 @@ def rerun_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     if not wh.exists("songplays"):
         raise quality.QualityCheckError("songplays failed its checks and was not published")
     return wh.read("songplays")
+
+
+
+# -- reports over the default fact --------------------------------------------
+
+def _exact_rows(spark, data_dir):
+    return facts.exact_fact_rows(*_inputs(spark, data_dir))
+
+
+def plays_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_hour_of_day(_exact_rows(spark, data_dir))
+
+
+def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_weekday_hour(_exact_rows(spark, data_dir))
+
+
+def plays_by_iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_iso_week(_exact_rows(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_active_users(_exact_rows(spark, data_dir))
+
+
+def plays_by_level_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_level_per_day(_exact_rows(spark, data_dir))
+
+
+def top_songs_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_songs_by_plays(_exact_rows(spark, data_dir))
+
+
+def top_artists_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_artists_by_plays(_exact_rows(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.session_summary(_exact_rows(spark, data_dir))
+
+
+def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_listening_summary(_exact_rows(spark, data_dir))
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_daily_listeners(_exact_rows(spark, data_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.heavy_hitter_songs(_exact_rows(spark, data_dir))
+
+
+def play_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.play_key_collisions(songplays_session_key(spark, data_dir))
+
+
+# -- reports over staged events and the catalogue -------------------------------
+
+def user_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_level_transitions(staged_events(spark, data_dir))
+
+
+def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sessionize_by_inactivity(staged_events(spark, data_dir))
+
+
+def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_play_length_quantiles(staged_events(spark, data_dir))
+
+
+def unmatched_play_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.unmatched_play_titles(*_inputs(spark, data_dir))
+
+
+def match_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.match_rate_by_day(*_inputs(spark, data_dir))
+
+
+def fanout_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fanout_plays(*_inputs(spark, data_dir))
+
+
+def tolerant_only_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.tolerant_only_matches(*_inputs(spark, data_dir))
+
+
+def song_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.song_transition_rank(*_inputs(spark, data_dir))
+
+
+def artist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_name_conflicts(staged_songs(spark, data_dir))
+
+
+def catalogue_duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.catalogue_duplicate_recordings(staged_songs(spark, data_dir))
+
+
+def late_arrivals_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_arrivals_by_file(listen_events(spark, data_dir))
+
+
+def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_event_rows(listen_events(spark, data_dir))
+
+
+def page_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_counts_by_level(listen_events(spark, data_dir))

@@ -122,3 +122,13 @@ class Warehouse:
         for table in tables:
             if self.exists(table):
                 self.read(table).createOrReplaceTempView(table)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run.
+
+    Only for intermediate results a job wrote itself (never for a path that
+    came from an argument, a setting or the data).
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
