@@ -152,3 +152,188 @@ session_rows AS (
 SELECT 'exact' AS variant, count(*) AS fact_rows, count(song_id) AS matched_rows FROM exact_rows
 UNION ALL SELECT 'tolerant', count(*), count(song_id) FROM tolerant_rows
 UNION ALL SELECT 'session_key', count(*), count(song_id) FROM session_rows"""
+
+_EXACT_TIMED = EXACT_FACT_ROWS + """,
+timed AS (SELECT * FROM exact_rows WHERE start_time IS NOT NULL)"""
+
+PLAYS_BY_HOUR_OF_DAY = _EXACT_TIMED + """
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM timed GROUP BY 1"""
+
+PLAYS_BY_WEEKDAY_HOUR = _EXACT_TIMED + """
+SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
+       count(*) AS plays
+FROM timed GROUP BY 1, 2"""
+
+PLAYS_BY_ISO_WEEK = _EXACT_TIMED + """
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(weekofyear(start_time) AS INTEGER) AS week,
+       count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM timed GROUP BY 1, 2"""
+
+DAILY_ACTIVE_USERS = _EXACT_TIMED + """
+SELECT CAST(start_time AS DATE) AS play_date, count(DISTINCT userid) AS listeners, count(*) AS plays,
+       count(songid) AS matched_plays
+FROM timed GROUP BY 1"""
+
+PLAYS_BY_LEVEL_PER_DAY = _EXACT_TIMED + """
+SELECT CAST(start_time AS DATE) AS play_date, level, count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM timed GROUP BY 1, 2"""
+
+TOP_SONGS_BY_PLAYS = EXACT_FACT_ROWS + """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, songid) AS INTEGER) AS rank, songid, plays
+FROM (SELECT songid, count(*) AS plays FROM exact_rows WHERE songid IS NOT NULL GROUP BY 1)
+ORDER BY plays DESC, songid LIMIT 10"""
+
+TOP_ARTISTS_BY_PLAYS = EXACT_FACT_ROWS + """
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, artistid) AS INTEGER) AS rank, artistid, plays, listeners
+FROM (SELECT artistid, count(*) AS plays, count(DISTINCT userid) AS listeners
+      FROM exact_rows WHERE artistid IS NOT NULL GROUP BY 1)
+ORDER BY plays DESC, artistid LIMIT 10"""
+
+SESSION_SUMMARY = EXACT_FACT_ROWS + """
+SELECT userid, sessionid, count(*) AS plays, count(songid) AS matched, count(DISTINCT songid) AS songs,
+       min(start_time) AS first_play, max(start_time) AS last_play,
+       CAST(date_diff('second', min(start_time), max(start_time)) AS BIGINT) AS seconds
+FROM exact_rows GROUP BY 1, 2"""
+
+USER_LISTENING_SUMMARY = EXACT_FACT_ROWS + """
+SELECT userid, count(*) AS plays, count(songid) AS matched, count(DISTINCT songid) AS songs,
+       count(DISTINCT artistid) AS artists, count(*) FILTER (WHERE level = 'paid') AS paid_plays,
+       min(start_time) AS first_play, max(start_time) AS last_play
+FROM exact_rows GROUP BY 1"""
+
+PLAY_KEY_COLLISIONS = _PRELUDE + """,
+session_rows AS (
+  SELECT md5(CAST(p.sessionid AS VARCHAR) || CAST(p.start_time AS VARCHAR)) AS playid, s.song_id AS songid
+  FROM all_plays p LEFT JOIN staged_songs s
+    ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration)
+SELECT playid, count(*) AS rows, count(DISTINCT songid) AS songs FROM session_rows
+WHERE playid IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+UNMATCHED_PLAY_TITLES = _PRELUDE + """,
+unmatched AS (
+  SELECT p.song, p.artist FROM known_plays p
+  WHERE NOT EXISTS (SELECT 1 FROM staged_songs s
+                    WHERE p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration))
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, song ASC NULLS FIRST, artist ASC NULLS FIRST) AS INTEGER) AS rank,
+       song, artist, plays
+FROM (SELECT song, artist, count(*) AS plays FROM unmatched GROUP BY 1, 2)
+ORDER BY plays DESC, song ASC NULLS FIRST, artist ASC NULLS FIRST LIMIT 20"""
+
+_MATCH_FLAGS = _PRELUDE + """,
+flagged AS (
+  SELECT p.*,
+    EXISTS (SELECT 1 FROM staged_songs s
+            WHERE p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration) AS exact_hit,
+    (SELECT count(*) FROM staged_songs s
+     WHERE lower(trim(p.song)) = lower(trim(s.title)) AND lower(trim(p.artist)) = lower(trim(s.artist_name))
+       AND abs(coalesce(p.length, 0) - coalesce(s.duration, 0)) < 2) AS tolerant_hits
+  FROM known_plays p)"""
+
+MATCH_RATE_BY_DAY = _MATCH_FLAGS + """
+SELECT CAST(start_time AS DATE) AS play_date, count(*) AS plays,
+       count(*) FILTER (WHERE exact_hit) AS exact_matched,
+       count(*) FILTER (WHERE tolerant_hits > 0) AS tolerant_matched
+FROM flagged GROUP BY 1"""
+
+TOLERANT_ONLY_MATCHES = _MATCH_FLAGS + """
+SELECT sessionid, ts, iteminsession, song, artist, length, tolerant_hits AS candidates
+FROM flagged WHERE NOT exact_hit AND tolerant_hits > 0"""
+
+FANOUT_PLAYS = _PRELUDE + """,
+cat AS (SELECT title, artist_name, duration, count(*) AS catalogue_rows FROM staged_songs
+        WHERE title IS NOT NULL AND artist_name IS NOT NULL AND duration IS NOT NULL GROUP BY 1, 2, 3
+        HAVING count(*) >= 2),
+played AS (SELECT song, artist, length, count(*) AS plays FROM known_plays GROUP BY 1, 2, 3)
+SELECT p.song, p.artist, p.length, c.catalogue_rows, p.plays
+FROM played p JOIN cat c ON p.song = c.title AND p.artist = c.artist_name AND p.length = c.duration"""
+
+ARTIST_NAME_CONFLICTS = _PRELUDE + """
+SELECT artist_id, list_sort(list(DISTINCT artist_name) FILTER (WHERE artist_name IS NOT NULL)) AS names,
+       count(DISTINCT artist_name) AS n_names
+FROM staged_songs WHERE artist_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT artist_name) >= 2"""
+
+CATALOGUE_DUPLICATE_RECORDINGS = _PRELUDE + """
+SELECT title, artist_name, duration, list_sort(list(DISTINCT song_id)) AS song_ids,
+       count(DISTINCT song_id) AS n
+FROM staged_songs WHERE song_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT song_id) >= 2"""
+
+LATE_ARRIVALS_BY_FILE = """
+WITH d AS (
+  SELECT log_file, CAST(substr(log_file, 1, 10) AS DATE) AS file_date,
+         CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(ts // 1000) AS DATE) AS event_date
+  FROM listen_events)
+SELECT log_file, file_date, count(*) AS rows, count(*) FILTER (WHERE event_date < file_date) AS late_rows,
+       CAST(max(date_diff('day', event_date, file_date)) FILTER (WHERE event_date < file_date) AS INTEGER)
+         AS max_days_late
+FROM d GROUP BY 1, 2"""
+
+DUPLICATE_EVENT_ROWS = """
+SELECT log_file, ts, session_id, item_in_session, user_id, page, count(*) AS copies
+FROM listen_events
+GROUP BY ts, user_id, session_id, item_in_session, page, auth, level, first_name, last_name, gender,
+         location, user_agent, method, status, registration, song, artist, length, log_file
+HAVING count(*) >= 2"""
+
+PAGE_COUNTS_BY_LEVEL = """
+SELECT page, level, auth, count(*) AS events,
+       count(DISTINCT CASE WHEN trim(user_id) <> '' THEN trim(user_id) END) AS users
+FROM listen_events GROUP BY 1, 2, 3"""
+
+INVALID_EVENT_ROWS = """
+SELECT log_file, ts, session_id, item_in_session, user_id, page,
+  CASE WHEN coalesce(length(rtrim(artist)) > 256 OR length(rtrim(auth)) > 256
+          OR length(rtrim(first_name)) > 256 OR length(rtrim(gender)) > 256
+          OR length(rtrim(last_name)) > 256 OR length(rtrim(level)) > 256
+          OR length(rtrim(location)) > 256 OR length(rtrim(method)) > 256
+          OR length(rtrim(page)) > 256 OR length(rtrim(song)) > 256
+          OR length(rtrim(user_agent)) > 256, false) THEN 'too_long'
+       ELSE 'user_id_overflow' END AS reason
+FROM listen_events
+WHERE coalesce(length(rtrim(artist)) > 256 OR length(rtrim(auth)) > 256
+          OR length(rtrim(first_name)) > 256 OR length(rtrim(gender)) > 256
+          OR length(rtrim(last_name)) > 256 OR length(rtrim(level)) > 256
+          OR length(rtrim(location)) > 256 OR length(rtrim(method)) > 256
+          OR length(rtrim(page)) > 256 OR length(rtrim(song)) > 256
+          OR length(rtrim(user_agent)) > 256, false)
+   OR coalesce(regexp_full_match(trim(user_id), '-?[0-9]+') AND TRY_CAST(trim(user_id) AS INTEGER) IS NULL, false)"""
+
+NORMALIZE_USER_IDS = """
+SELECT user_id AS raw_user_id,
+       CASE WHEN regexp_full_match(trim(user_id), '-?[0-9]+') THEN TRY_CAST(trim(user_id) AS INTEGER)
+            ELSE 0 END AS userid,
+       count(*) AS events
+FROM listen_events GROUP BY 1"""
+
+DUPLICATE_USER_KEYS = _PRELUDE + """
+SELECT userid, count(*) AS rows FROM (
+  SELECT DISTINCT userid, firstname, lastname, gender, level FROM known_plays)
+GROUP BY 1 HAVING count(*) > 1"""
+
+USER_LEVEL_TRANSITIONS = _PRELUDE + """,
+ordered AS (
+  SELECT userid, start_time, level,
+         lag(level) OVER w AS prev_level, row_number() OVER w AS pos
+  FROM known_plays WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY userid ORDER BY ts ASC NULLS LAST, sessionid ASC NULLS LAST,
+                                           iteminsession ASC NULLS LAST, level ASC NULLS LAST))
+SELECT userid, start_time AS changed_at, prev_level AS from_level, level AS to_level
+FROM ordered WHERE pos > 1 AND prev_level IS DISTINCT FROM level"""
+
+SESSIONIZE_BY_INACTIVITY = _PRELUDE + """,
+rows_ AS (
+  SELECT userid, ts, sessionid, iteminsession, page,
+         lag(ts) OVER (PARTITION BY userid ORDER BY ts, sessionid ASC NULLS LAST,
+                                                iteminsession ASC NULLS LAST) AS prev_ts
+  FROM staged_events WHERE userid <> 0 AND ts IS NOT NULL),
+flagged AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 1800000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY userid ORDER BY ts, sessionid ASC NULLS LAST, iteminsession ASC NULLS LAST
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM rows_)
+SELECT userid, CAST(session_no AS INTEGER) AS session_no,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(min(ts) // 1000) AS session_start,
+       TIMESTAMP '1970-01-01 00:00:00' + to_seconds(max(ts) // 1000) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionid) AS logged_sessions
+FROM flagged GROUP BY 1, 2"""

@@ -163,8 +163,9 @@ def _triple_match_stats(known: DataFrame, staged_songs: DataFrame) -> DataFrame:
     triples = known.select(*_TRIPLE).distinct()
     exact = triples.join(_catalogue_triples(staged_songs), _TRIPLE, "left").select(
         *_TRIPLE, F.coalesce("catalogue_rows", F.lit(0)).alias("exact_rows"))
-    tolerant = (match_tolerant(triples, staged_songs).groupBy(*_TRIPLE)
-                .agg(F.count("song_id").alias("tolerant_rows")))
+    catalogue = staged_songs.withColumn("_catalogue_row", F.lit(1))
+    tolerant = (match_tolerant(triples, catalogue, carry=("_catalogue_row",)).groupBy(*_TRIPLE)
+                .agg(F.count("_catalogue_row").alias("tolerant_rows")))
     cond = [exact[c].eqNullSafe(tolerant[c]) for c in _TRIPLE]
     return exact.join(tolerant, cond, "inner").select(*[exact[c] for c in _TRIPLE], "exact_rows",
                                                        "tolerant_rows")
