@@ -22,10 +22,11 @@ _WIDE_DECIMAL = "decimal(38,18)"
 def round_whole(c, to: str = "decimal(18,0)") -> Column:
     """Round a double or decimal to a whole number of type ``to``.
 
-    Halves go away from zero (2.5 -> 3, -2.5 -> -3). A value that does not fit
-    ``to`` gives NULL instead of an error.
+    Halves go away from zero (2.5 -> 3, -2.5 -> -3): a cast from double to a
+    whole-number decimal rounds half-up on the double's shortest decimal
+    form. A value that does not fit ``to`` gives NULL instead of an error.
     """
-    return F.round(as_column(c).try_cast(_WIDE_DECIMAL), 0).try_cast(to)
+    return as_column(c).try_cast("decimal(18,0)").try_cast(to)
 
 
 def text_to_number(raw, to: str) -> tuple[Column, Column]:

@@ -14,8 +14,12 @@ MAX_TEXT = 256
 
 
 def too_long(c, limit: int = MAX_TEXT) -> Column:
-    """True when the text exceeds ``limit`` characters, trailing spaces aside."""
-    return F.coalesce(F.length(F.rtrim(as_column(c))) > limit, F.lit(False))
+    """True when the text exceeds ``limit`` characters, trailing spaces aside.
+
+    The cheap length test runs first; only overlong text is right-trimmed.
+    """
+    col = as_column(c)
+    return F.coalesce((F.length(col) > limit) & (F.length(F.rtrim(col)) > limit), F.lit(False))
 
 
 def any_too_long(cols, limit: int = MAX_TEXT) -> Column:

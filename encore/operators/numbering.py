@@ -2,11 +2,9 @@
 
 ``row_number()`` over an unpartitioned window moves every row to a single
 partition. :func:`global_row_number` instead range-partitions and sorts the
-rows in parallel, checkpoints that sorted result to the shared checkpoint
-folder (so partition contents and order are fixed), counts rows per partition,
-and adds each partition's starting offset to the position within the
-partition. The offsets table has one row per partition, a bound known before it
-is broadcast.
+rows in parallel, writes that sorted result once to the shared checkpoint
+folder (so file contents and order are fixed), counts rows per file, and adds
+each file's starting offset to the row's index within its file.
 
 :func:`latest_per_key` keeps the greatest row per key with an aggregate
 (``max`` over a struct) rather than a window, so hot keys are reduced
@@ -19,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.util import as_column
-from encore.session import checkpoint_root
+from encore.session import scratch_path
 
-# Largest offsets table (rows = partitions of the sorted data) that is broadcast.
-MAX_BROADCAST_PARTITIONS = 200_000
+# Largest offsets table (one row per written file) that is broadcast.
+MAX_BROADCAST_FILES = 200_000
 
 
 def ascending_nulls_last(cols) -> list[Column]:
@@ -33,24 +31,35 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
                       start: int = 1) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ``order``.
 
+    The rows are range-partitioned and sorted in parallel and written once to
+    a scratch folder under the shared checkpoint root. Each write task ``i``
+    produces ``part-<i>`` files, so (file part number, chunk number, row index
+    within the file) is the global order; a row's number is its row index plus
+    the rows in all earlier files. The per-file offsets table has one row per
+    file, a size known from the listing before it is broadcast.
+
     ``order`` should be total up to rows that are identical in every output
     column; such rows may take their numbers in any order, which leaves the
     result unchanged.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_mono"))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    if ordered.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+    path = scratch_path(spark, "numbering")
+    df.orderBy(*order).write.parquet(path)
+    written = spark.read.parquet(path)
+    files = len(written.inputFiles())
+    tagged = written.select("*", F.col("_metadata.file_name").alias("_file"),
+                            F.col("_metadata.row_index").alias("_row"))
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    chunk = F.coalesce(F.regexp_extract("_file", r"-c(\d+)", 1).cast("long"), F.lit(0))
+    sizes = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_file", "_rows", part.alias("_part"), chunk.alias("_chunk"))
+    before = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    if files <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (tagged.join(offsets, "_part")
-            .withColumn(name, F.col("_offset") + position + F.lit(start))
-            .drop("_part", "_mono", "_offset"))
+    return (tagged.join(offsets, "_file")
+            .withColumn(name, F.col("_offset") + F.col("_row") + F.lit(start))
+            .drop("_file", "_row", "_offset"))
 
 
 def serial_key(df: DataFrame, order: list[Column], name: str = "id", start: int = 1) -> DataFrame:
