@@ -8,6 +8,7 @@ folder (``spark.checkpoint.dir``), in a warehouse named after the job.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -401,3 +402,89 @@ def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_counts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.page_counts_by_level(listen_events(spark, data_dir))
+
+
+# -- publishing and export ------------------------------------------------------
+
+def songplays_tolerant_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tolerant fact, then reload it from the same input.
+
+    The reload replaces every row atomically and its serial keys continue
+    after the first load's highest key, so keys are never reused. Returns the
+    table after the reload.
+    """
+    ev, songs = _inputs(spark, data_dir)
+    root = f"{warehouse_root(spark, data_dir, 'tolerant-reload')}/{uuid.uuid4().hex[:8]}"
+
+    def build(start: int) -> DataFrame:
+        return facts.songplays_tolerant(ev, songs, start=start)
+
+    wh_plans.reload_serial_fact(spark, root, build)
+    return wh_plans.reload_serial_fact(spark, root, build)
+
+
+def publish_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the default fact partitioned by year and month of start time.
+
+    Rows without a start time land in the NULL partition. The table is
+    replaced atomically and read back with partition discovery, so a filter
+    on year or month prunes partitions at planning time.
+    """
+    fact = facts.songplays_exact(*_inputs(spark, data_dir))
+    dated = fact.select("*", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, "partitioned"))
+    wh.replace("songplays", dated, partition_by=["year", "month"])
+    published = wh.read("songplays", schema=dated.schema)
+    published.createOrReplaceTempView("songplays_partitioned")
+    return published
+
+
+def export_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the default warehouse tables and copy them over JDBC.
+
+    The target here is an embedded Derby database inside this process (no
+    server, no port), created under the session's checkpoint folder; on a
+    cluster pass a shared database URL to :func:`encore.sources.jdbc.write_jdbc`
+    instead. Returns, per table, the rows published and the rows read back
+    from the database.
+    """
+    from encore.sources.jdbc import read_jdbc, write_jdbc
+    from encore.session import scratch_path
+    tables = _default_tables(spark, data_dir)
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, "export"))
+    url = f"jdbc:derby:{scratch_path(spark, 'derby')}/warehouse;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    rows = []
+    for table in ["songplays", "users", "songs", "artists", "time"]:
+        wh.replace(table, tables[table])
+        published = wh.read(table)
+        target = f"dw_{table}"
+        write_jdbc(published, url, target, replace=True, batch_size=100, properties=props)
+        rows.append((table, published.count(), read_jdbc(spark, url, target, props).count()))
+    return spark.createDataFrame(rows, "table_name string, published_rows bigint, exported_rows bigint")
+
+
+# -- incremental loads ------------------------------------------------------------
+
+def incremental_fact_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the session-keyed fact one log file at a time, each exactly once.
+
+    The run is done in two sittings (the first stops after a few files, the
+    second resumes), as a scheduled loader would; the result equals the
+    session-keyed fact over the whole log.
+    """
+    from encore.streaming.incremental import load_fact_by_file
+    root = f"{warehouse_root(spark, data_dir, 'fact-by-file')}/{uuid.uuid4().hex[:8]}"
+    events, songs = listen_events(spark, data_dir), staged_songs(spark, data_dir)
+    load_fact_by_file(spark, events, songs, root, stop_after=3)
+    return load_fact_by_file(spark, events, songs, root)
+
+
+def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the users dimension current by upserting each log file's plays in
+    file order; equals the users dimension built from the whole log."""
+    from encore.streaming.incremental import merge_users_by_file
+    root = f"{warehouse_root(spark, data_dir, 'users-merge')}/{uuid.uuid4().hex[:8]}"
+    events = listen_events(spark, data_dir)
+    merge_users_by_file(spark, events, root, stop_after=3)
+    return merge_users_by_file(spark, events, root)

@@ -39,7 +39,8 @@ def plays(staged_events: DataFrame, known_only: bool = True) -> DataFrame:
     return p.withColumn("start_time", epoch_ms_to_time("ts"))
 
 
-def _fact_rows(matched: DataFrame) -> DataFrame:
+def fact_rows(matched: DataFrame) -> DataFrame:
+    """Fact columns (plus ts and iteminsession for ordering) of matched plays."""
     return matched.select("ts", "iteminsession", "start_time", "userid", "level",
                           F.col("song_id").alias("songid"), F.col("artist_id").alias("artistid"),
                           "sessionid", "location", F.col("useragent").alias("user_agent"))
@@ -48,12 +49,12 @@ def _fact_rows(matched: DataFrame) -> DataFrame:
 def exact_fact_rows(staged_events: DataFrame, staged_songs: DataFrame, known_only: bool = True) -> DataFrame:
     """Fact rows of the exact rule before keys are assigned (ts and
     iteminsession kept for ordering). Fan-out and repeats stay."""
-    return _fact_rows(match_exact(plays(staged_events, known_only), staged_songs))
+    return fact_rows(match_exact(plays(staged_events, known_only), staged_songs))
 
 
 def tolerant_fact_rows(staged_events: DataFrame, staged_songs: DataFrame, tolerance=2) -> DataFrame:
     """Fact rows of the tolerant rule before keys are assigned."""
-    return _fact_rows(match_tolerant(plays(staged_events), staged_songs, tolerance=tolerance))
+    return fact_rows(match_tolerant(plays(staged_events), staged_songs, tolerance=tolerance))
 
 
 def songplays_exact(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:

@@ -337,3 +337,19 @@ SELECT userid, CAST(session_no AS INTEGER) AS session_no,
        count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
        count(DISTINCT sessionid) AS logged_sessions
 FROM flagged GROUP BY 1, 2"""
+
+# Plays per event hour, dropping rows whose log file is dated two or more
+# days after the event's UTC day.
+STREAM_HOURLY_PLAYS = """
+SELECT TIMESTAMP '1970-01-01 00:00:00' + to_seconds((ts // 3600000) * 3600) AS window_start, count(*) AS plays
+FROM listen_events
+WHERE page = 'NextSong' AND ts IS NOT NULL
+  AND date_diff('day', CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(ts // 1000) AS DATE),
+                CAST(substr(log_file, 1, 10) AS DATE)) <= 1
+GROUP BY 1"""
+
+# One row per distinct event-log row.
+DISTINCT_EVENT_ROWS = """
+SELECT DISTINCT ts, user_id, session_id, item_in_session, page, auth, level, first_name, last_name, gender,
+       location, user_agent, method, status, registration, song, artist, length, log_file
+FROM listen_events"""
