@@ -488,3 +488,26 @@ def merge_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     events = listen_events(spark, data_dir)
     merge_users_by_file(spark, events, root, stop_after=3)
     return merge_users_by_file(spark, events, root)
+
+
+# -- listener models ---------------------------------------------------------------
+
+def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.plans import listener_models
+    return listener_models.upgrade_propensity(staged_events(spark, data_dir))
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.plans import listener_models
+    return listener_models.churn_prediction(staged_events(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.plans import listener_models
+    return listener_models.song_recommendations(_exact_rows(spark, data_dir))
+
+
+def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from encore.plans import listener_models
+    ev, songs = _inputs(spark, data_dir)
+    return listener_models.listener_segments(ev, facts.exact_fact_rows(ev, songs))
