@@ -5,16 +5,16 @@ grouped sum by destination, all on executors. Mass on nodes without outgoing
 edges (dangling nodes) is spread evenly over all nodes. Every iteration's
 scores are written to a scratch folder under the shared checkpoint root and
 read back, which keeps the query plan the same size however many iterations
-run; the L1 change and the dangling mass are gathered during that write with
-``observe`` (two numbers per iteration reach the driver). Iteration stops when
-the change falls below ``tolerance``.
+run; the L1 change and the dangling mass are then summed from the written
+scores (two numbers per iteration reach the driver). Iteration stops when the
+change falls below ``tolerance``.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.session import scratch_path
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 
 
 _SCORES = "node string, has_out boolean, score double"
+_SCORES_WITH_OLD = _SCORES + ", _old double"
+# Score vectors up to this many nodes (counted before iterating) are broadcast
+# to the edge scan instead of shuffling the edges every iteration.
+MAX_BROADCAST_NODES = 2_000_000
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
@@ -56,22 +60,24 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         base = (1.0 - damping) / n + damping * dangling / n
         # Contributions along edges, plus a zero row per node that carries its
         # flags and old score, summed in a single aggregation.
-        sent = links.join(ranks.select(F.col("node").alias("src"), "score"), "src").select(
+        scores = ranks.select(F.col("node").alias("src"), "score")
+        if n <= MAX_BROADCAST_NODES:
+            scores = F.broadcast(scores)
+        sent = links.join(scores, "src").select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
             (F.col("p") * F.col("score")).alias("c"), F.lit(None).cast("double").alias("_old"))
         kept = ranks.select("node", "has_out", F.lit(0.0).alias("c"), F.col("score").alias("_old"))
         new = (sent.unionByName(kept).groupBy("node")
                .agg(F.max("has_out").alias("has_out"), F.sum("c").alias("c"), F.max("_old").alias("_old"))
                .select("node", "has_out", (F.lit(base) + F.lit(damping) * F.col("c")).alias("score"), "_old"))
-        obs = Observation(f"pagerank_{i}")
-        observed = new.observe(obs, F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
-                               F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"))
         # Write and read back every iteration: each iteration reads the
         # previous scores twice, so an unmaterialised plan would double in size.
         iteration_dir = f"{work}/scores-{i}"
-        observed.drop("_old").write.parquet(iteration_dir)
-        stats = obs.get
-        ranks = spark.read.schema(_SCORES).parquet(iteration_dir)
+        new.write.parquet(iteration_dir)
+        written = spark.read.schema(_SCORES_WITH_OLD).parquet(iteration_dir)
+        stats = written.agg(F.sum(F.abs(F.col("score") - F.col("_old"))).alias("delta"),
+                            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling")).first()
+        ranks = written.drop("_old")
         if previous_dir:
             delete_own_folder(spark, previous_dir)
         previous_dir = iteration_dir

@@ -6,6 +6,11 @@ with a marker created atomically after its output is complete. A restarted run
 skips files that have a marker; output of a file that was interrupted has no
 marker and is ignored, so no file is loaded twice or partly. Only the list of
 file names (one row per file) is collected to drive the loop.
+
+Each file's rows are selected with ``log_file = <name>``, a filter pushed to
+the Parquet scan. Store the event log partitioned (or at least sorted) by
+``log_file`` so that filter prunes to the file's own data; an unsorted log
+would be scanned once per file.
 """
 
 from __future__ import annotations
