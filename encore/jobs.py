@@ -8,20 +8,20 @@ folder (``spark.checkpoint.dir``), in a warehouse named after the job.
 from __future__ import annotations
 
 import hashlib
-import uuid
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.numbers import parse_user_id
 from encore.operators import quality
 from encore.operators.staging import event_row_reason
-from encore.functions.numbers import parse_user_id
 from encore.plans import dimensions as dims
 from encore.plans import facts, ingest, reports
 from encore.plans import warehouse as wh_plans
 from encore.sources.files import CATALOGUE_FILES_SCHEMA, LOG_LINES_SCHEMA
-from encore.sources.inputs import listen_events, read_table, song_catalog, staged_events, staged_songs
+from encore.sources.inputs import listen_events, staged_events, staged_songs
 from encore.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,16 +39,43 @@ def warehouse_root(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{scratch_path(spark, 'warehouses', unique=False)}/{name}-{digest}"
 
 
+def publish(spark: SparkSession, data_dir: str, table: str, df: DataFrame,
+            warehouse: str = "default") -> DataFrame:
+    """Replace ``table`` in the job warehouse with ``df`` atomically and
+    return the published table."""
+    wh = Warehouse(spark, warehouse_root(spark, data_dir, warehouse))
+    wh.replace(table, df)
+    return wh.read(table)
+
+
+def _report_matches(table: str, fact: DataFrame) -> None:
+    counts = facts.match_counts(fact).first()
+    log.info("%s: %s fact rows, %s with a matched song", table, counts["fact_rows"], counts["matched_rows"])
+
+
 # -- play facts -----------------------------------------------------------------
 
 def songplays_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Default play fact: known users' plays, exact match, hashed sequence key."""
-    return facts.songplays_exact(*_inputs(spark, data_dir))
+    """Default play fact: known users' plays, exact match, hashed sequence key.
+
+    Publishes ``songplays`` (replacing the previous table) and logs the fact
+    and matched row counts.
+    """
+    fact = publish(spark, data_dir, "songplays", facts.songplays_exact(*_inputs(spark, data_dir)))
+    _report_matches("songplays", fact)
+    return fact
 
 
 def songplays_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tolerant play fact: normalised-text match with a duration band, serial key."""
-    return facts.songplays_tolerant(*_inputs(spark, data_dir))
+    """Tolerant play fact: normalised-text match with a duration band, serial key.
+
+    Replaces the rows of the tolerant warehouse's ``songplays`` and logs the
+    fact and matched row counts.
+    """
+    fact = publish(spark, data_dir, "songplays", facts.songplays_tolerant(*_inputs(spark, data_dir)),
+                   warehouse="tolerant")
+    _report_matches("songplays", fact)
+    return fact
 
 
 def songplays_session_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +101,18 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- dimensions -----------------------------------------------------------------
 
 def users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.users_latest(staged_events(spark, data_dir))
+    """Users as of their latest play; replaces ``users`` and warns on repeated ids."""
+    users = publish(spark, data_dir, "users", dims.users_latest(staged_events(spark, data_dir)))
+    repeated = quality.duplicate_keys(users, ["userid"], "rows").count()
+    if repeated:
+        log.warning("users: %d user ids occur more than once", repeated)
+    return users
 
 
 def users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.users_distinct(staged_events(spark, data_dir))
+    """Distinct user tuples of known users' plays; replaces the tolerant warehouse's ``users``."""
+    return publish(spark, data_dir, "users", dims.users_distinct(staged_events(spark, data_dir)),
+                   warehouse="tolerant")
 
 
 def users_distinct_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +120,8 @@ def users_distinct_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.songs_dim(staged_songs(spark, data_dir))
+    """Songs dimension; replaces ``songs``."""
+    return publish(spark, data_dir, "songs", dims.songs_dim(staged_songs(spark, data_dir)))
 
 
 def songs_dim_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +129,8 @@ def songs_dim_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artists_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.artists_dim(staged_songs(spark, data_dir))
+    """Artists dimension; replaces ``artists``."""
+    return publish(spark, data_dir, "artists", dims.artists_dim(staged_songs(spark, data_dir)))
 
 
 def artists_dim_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +138,8 @@ def artists_dim_keep_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dims.time_dim(staged_events(spark, data_dir))
+    """Time dimension; replaces ``time``."""
+    return publish(spark, data_dir, "time", dims.time_dim(staged_events(spark, data_dir)))
 
 
 def time_per_play(spark: SparkSession, data_dir: str) -> DataFrame:
