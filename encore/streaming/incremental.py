@@ -7,10 +7,10 @@ skips files that have a marker; output of a file that was interrupted has no
 marker and is ignored, so no file is loaded twice or partly. Only the list of
 file names (one row per file) is collected to drive the loop.
 
-Each file's rows are selected with ``log_file = <name>``, a filter pushed to
-the Parquet scan. Store the event log partitioned (or at least sorted) by
-``log_file`` so that filter prunes to the file's own data; an unsorted log
-would be scanned once per file.
+Before the loop, the rows of all pending files are split once into a scratch
+folder partitioned by ``log_file`` (one pass over the log); each file's load
+then reads only its own partition, so the work per file is proportional to
+the file, not to the log.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from encore.operators.numbering import latest_per_key
 from encore.operators.staging import stage_typed_events
 from encore.plans.dimensions import USER_ATTRS
 from encore.plans.facts import FACT_BODY, exact_fact_rows, plays
+from encore.session import scratch_path
 from encore.sources.tables import Warehouse
 
 _SAFE = re.compile(r"[^0-9A-Za-z._-]")
@@ -61,6 +62,16 @@ def pending_files(events: DataFrame, done: set[str]) -> list[str]:
     return sorted(n for n in names if _SAFE.sub("_", n) not in done)
 
 
+def split_by_file(spark: SparkSession, events: DataFrame, files: list[str]) -> DataFrame:
+    """Write the rows of ``files`` once, partitioned by ``log_file``, and return
+    a reader on which ``log_file = <name>`` prunes to that file's partition."""
+    if not files:
+        return events.limit(0)
+    path = scratch_path(spark, "events-by-file")
+    events.where(F.col("log_file").isin(files)).repartition("log_file").write.partitionBy("log_file").parquet(path)
+    return spark.read.schema(events.schema).parquet(path)
+
+
 def load_fact_by_file(spark: SparkSession, events: DataFrame, staged_songs: DataFrame, root: str,
                       stop_after: int | None = None) -> DataFrame:
     """Append the session-keyed fact one log file at a time; return the loaded fact.
@@ -69,12 +80,13 @@ def load_fact_by_file(spark: SparkSession, events: DataFrame, staged_songs: Data
     with the rest).
     """
     markers = f"{root}/_loaded"
-    done = _markers(spark, markers)
-    for count, log_file in enumerate(pending_files(events, set(done))):
-        if stop_after is not None and count >= stop_after:
-            break
+    pending = pending_files(events, set(_markers(spark, markers)))
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    by_file = split_by_file(spark, events, pending)
+    for log_file in pending:
         version = uuid.uuid4().hex
-        one = stage_typed_events(events.where(F.col("log_file") == log_file))
+        one = stage_typed_events(by_file.where(F.col("log_file") == log_file))
         rows = exact_fact_rows(one, staged_songs, known_only=False).select(
             hash_key("sessionid", "start_time").alias("playid"), *FACT_BODY)
         rows.write.parquet(f"{root}/files/{version}")
@@ -110,11 +122,12 @@ def merge_users_by_file(spark: SparkSession, events: DataFrame, root: str,
     """
     wh = Warehouse(spark, root)
     markers = f"{root}/_merged"
-    done = _markers(spark, markers)
-    for count, log_file in enumerate(pending_files(events, set(done))):
-        if stop_after is not None and count >= stop_after:
-            break
-        p = plays(stage_typed_events(events.where(F.col("log_file") == log_file)))
+    pending = pending_files(events, set(_markers(spark, markers)))
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    by_file = split_by_file(spark, events, pending)
+    for log_file in pending:
+        p = plays(stage_typed_events(by_file.where(F.col("log_file") == log_file)))
         fresh = p.select("userid", F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"),
                          "gender", "level", "ts", "sessionid", "iteminsession")
         if wh.exists("users_state"):
