@@ -57,3 +57,8 @@ def parse_user_id(raw) -> tuple[Column, Column]:
     overflow = is_integer & parsed.isNull()
     userid = F.when(is_integer, parsed).otherwise(F.lit(0))
     return userid, overflow
+
+
+def abs_difference(a, b) -> Column:
+    """Absolute difference with NULL counted as 0 (the tolerant match's band)."""
+    return F.abs(F.coalesce(as_column(a), F.lit(0)) - F.coalesce(as_column(b), F.lit(0)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.numbers import abs_difference
 from encore.functions.text import normalize_text
 
 PLAY_KEYS = ("song", "artist", "length")
@@ -46,7 +47,7 @@ def match_tolerant(plays: DataFrame, catalogue: DataFrame, text_pairs=(("song",
     right = catalogue.select(*[normalize_text(c).alias(f"_ct{i}") for i, (_, c) in enumerate(text_pairs)],
                              F.coalesce(F.col(c_num), F.lit(0)).alias("_cn"), *carry)
     cond = [F.col(f"_pt{i}") == F.col(f"_ct{i}") for i in range(len(text_pairs))]
-    cond.append(F.abs(F.coalesce(F.col(p_num), F.lit(0)) - F.col("_cn")) < F.lit(tolerance))
+    cond.append(abs_difference(p_num, "_cn") < F.lit(tolerance))
     joined = left.join(right, cond, "left")
     helpers = [f"_pt{i}" for i in range(len(text_pairs))] + [f"_ct{i}" for i in range(len(text_pairs))]
     return joined.drop(*helpers, "_cn")

@@ -117,6 +117,14 @@ class Warehouse:
         name = self.write_version(table, df, partition_by)
         return self.commit(table, name, serial_high)
 
+    def create_if_missing(self, table: str, schema) -> bool:
+        """Publish an empty table with ``schema`` unless ``table`` already has
+        contents; existing tables are left alone. Returns True if created."""
+        if self.exists(table):
+            return False
+        self.replace(table, self.spark.createDataFrame([], schema))
+        return True
+
     def register_views(self, tables) -> None:
         """Expose the current version of each table as a temporary view."""
         for table in tables:

@@ -68,3 +68,12 @@ def test_serial_keys_continue_across_reloads(spark, scratch_dir):
     second = warehouse.reload_serial_fact(spark, root, build)
     assert sorted(r["playid"] for r in first.collect()) == [1, 2, 3, 4, 5]
     assert sorted(r["playid"] for r in second.collect()) == [6, 7, 8, 9, 10]
+
+
+def test_create_if_missing_leaves_existing_tables(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/create")
+    assert wh.create_if_missing("users", "userid int, level string")
+    assert wh.read("users").count() == 0
+    wh.replace("users", spark.createDataFrame([(1, "free")], "userid int, level string"))
+    assert not wh.create_if_missing("users", "userid int, level string")
+    assert wh.read("users").count() == 1
