@@ -548,3 +548,11 @@ def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from encore.plans import listener_models
     ev, songs = _inputs(spark, data_dir)
     return listener_models.listener_segments(ev, facts.exact_fact_rows(ev, songs))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.weekly_retention(_exact_rows(spark, data_dir))
+
+
+def artist_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.artist_popularity_trend(_exact_rows(spark, data_dir))

@@ -353,3 +353,17 @@ DISTINCT_EVENT_ROWS = """
 SELECT DISTINCT ts, user_id, session_id, item_in_session, page, auth, level, first_name, last_name, gender,
        location, user_agent, method, status, registration, song, artist, length, log_file
 FROM listen_events"""
+
+WEEKLY_RETENTION = _EXACT_TIMED + """,
+weeks AS (SELECT DISTINCT userid, CAST(date_trunc('week', start_time) AS DATE) AS week_start FROM timed)
+SELECT w.week_start, count(*) AS listeners, count(n.userid) AS retained,
+       count(n.userid) / count(*) AS retention
+FROM weeks w LEFT JOIN weeks n ON n.userid IS NOT DISTINCT FROM w.userid AND n.week_start = w.week_start + 7
+GROUP BY 1"""
+
+ARTIST_POPULARITY_TREND = _EXACT_TIMED + """,
+weekly AS (SELECT artistid, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays
+           FROM timed WHERE artistid IS NOT NULL GROUP BY 1, 2)
+SELECT w.artistid, w.week_start, w.plays, coalesce(p.plays, 0) AS previous_plays,
+       w.plays - coalesce(p.plays, 0) AS change
+FROM weekly w LEFT JOIN weekly p ON p.artistid = w.artistid AND p.week_start = w.week_start - 7"""

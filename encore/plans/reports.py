@@ -326,3 +326,34 @@ def song_transition_rank(staged_events: DataFrame, staged_songs: DataFrame) -> D
              .groupBy(F.col("prev_songid").alias("src"), F.col("songid").alias("dst"))
              .agg(F.count(F.lit(1)).alias("weight")))
     return pagerank(edges).select(F.col("node").alias("songid"), "score")
+
+
+def _week_start(t) -> "F.Column":
+    """Monday of the ISO week of a time (as a date)."""
+    d = F.to_date(t)
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
+
+
+def weekly_retention(fact_rows: DataFrame) -> DataFrame:
+    """Per ISO week: listeners, how many of them play again in the following
+    week, and that share."""
+    weeks = _timed(fact_rows).select("userid", _week_start("start_time").alias("week_start")).distinct()
+    following = weeks.select("userid", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_again"))
+    joined = weeks.join(following, ["userid", "week_start"], "left")
+    return (joined.groupBy("week_start")
+            .agg(F.count(F.lit(1)).alias("listeners"), F.count("_again").alias("retained"))
+            .withColumn("retention", F.col("retained") / F.col("listeners")))
+
+
+def artist_popularity_trend(fact_rows: DataFrame) -> DataFrame:
+    """Plays per catalogue artist per ISO week, with the previous week's plays
+    and the change (a week without plays counts as 0)."""
+    weekly = (_timed(fact_rows).where(F.col("artistid").isNotNull())
+              .groupBy("artistid", _week_start("start_time").alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("plays")))
+    previous = weekly.select("artistid", F.date_add("week_start", 7).alias("week_start"),
+                             F.col("plays").alias("previous_plays"))
+    return (weekly.join(previous, ["artistid", "week_start"], "left")
+            .select("artistid", "week_start", "plays",
+                    F.coalesce("previous_plays", F.lit(0)).alias("previous_plays"))
+            .withColumn("change", F.col("plays") - F.col("previous_plays")))

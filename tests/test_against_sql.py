@@ -18,7 +18,7 @@ COMPARED = [
     "unmatched_play_titles", "match_rate_by_day", "tolerant_only_matches", "fanout_plays",
     "artist_name_conflicts", "catalogue_duplicate_recordings", "late_arrivals_by_file", "duplicate_event_rows",
     "page_counts_by_level", "invalid_event_rows", "normalize_user_ids", "duplicate_user_keys",
-    "user_level_transitions", "sessionize_by_inactivity",
+    "user_level_transitions", "sessionize_by_inactivity", "weekly_retention", "artist_popularity_trend",
 ]
 
 
