@@ -8,7 +8,7 @@ reports sort only the aggregated rows and keep the first k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import epoch_ms_to_time, hour_of, iso_week, weekday_from_sunday
@@ -328,7 +328,7 @@ def song_transition_rank(staged_events: DataFrame, staged_songs: DataFrame) -> D
     return pagerank(edges).select(F.col("node").alias("songid"), "score")
 
 
-def _week_start(t) -> "F.Column":
+def _week_start(t) -> Column:
     """Monday of the ISO week of a time (as a date)."""
     d = F.to_date(t)
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
