@@ -165,7 +165,9 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier loads), logs the file and line counts, and returns the published
     staging table.
     """
-    classified = ingest.classify_log_lines(log_lines(spark, data_dir))
+    from encore.session import scratch_path
+    classified = ingest.materialize_outcomes(ingest.classify_log_lines(log_lines(spark, data_dir)),
+                                             scratch_path(spark, "staging-events-lines"))
     wh = Warehouse(spark, warehouse_root(spark, data_dir, "staging"))
     staged = wh.write_version("staging_events", ingest.accepted_events(classified))
     rejected = wh.write_version("staging_events_rejected", ingest.quarantined_lines(classified))
@@ -185,7 +187,9 @@ def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     Unreadable files are skipped, rejected records are quarantined with path
     and reason; returns the published staging table.
     """
-    classified = ingest.classify_song_files(song_files(spark, data_dir))
+    from encore.session import scratch_path
+    classified = ingest.materialize_outcomes(ingest.classify_song_files(song_files(spark, data_dir)),
+                                             scratch_path(spark, "staging-song-records"))
     wh = Warehouse(spark, warehouse_root(spark, data_dir, "staging"))
     staged = wh.write_version("staging_songs", ingest.accepted_songs(classified))
     rejected = wh.write_version("staging_songs_rejected", ingest.rejected_song_records(classified))
