@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from encore import jobs
-from encore.plans import reference_sql
+from encore.plans import sql_statements
 
 COMPARED = [
     "songplays_exact", "songplays_tolerant", "songplays_session_key", "match_counts", "users_latest",
@@ -52,7 +52,7 @@ def folder(request, data_root):
 @pytest.mark.parametrize("name", COMPARED)
 def test_job_equals_sql(spark, folder, name):
     path, con = folder
-    expected = con.execute(getattr(reference_sql, name.upper())).fetchall()
+    expected = con.execute(getattr(sql_statements, name.upper())).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
     assert len(got) == len(expected)
     assert as_set(got) == as_set(expected)
