@@ -37,3 +37,18 @@ def test_consecutive_row_windows_never_use_one_partition(spark, small_dir, build
     plan = plan_of(build(staged_events(spark, small_dir)))
     assert "Window" in plan
     assert "SinglePartition" not in plan
+
+
+def test_fact_does_not_depend_on_partitions_or_zone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    base = sorted((tuple(r) for r in facts.songplays_exact(staged_events(spark, folder),
+                                                            staged_songs(spark, folder)).collect()), key=repr)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted((tuple(r) for r in facts.songplays_exact(staged_events(spark, folder),
+                                                                 staged_songs(spark, folder)).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == base
