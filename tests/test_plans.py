@@ -52,3 +52,13 @@ def test_fact_does_not_depend_on_partitions_or_zone(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == base
+
+
+def test_time_dimension_holds_exactly_the_fact_seconds(spark, small_dir):
+    from pyspark.sql import functions as F
+    from encore.plans import dimensions
+    ev, songs = staged_events(spark, small_dir), staged_songs(spark, small_dir)
+    fact_seconds = facts.exact_fact_rows(ev, songs).where(F.col("start_time").isNotNull()).select("start_time").distinct()
+    time_seconds = dimensions.time_dim(ev).select("start_time")
+    assert time_seconds.count() == fact_seconds.count()
+    assert time_seconds.exceptAll(fact_seconds).count() == 0
