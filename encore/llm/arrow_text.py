@@ -17,7 +17,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
 
-_BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
@@ -36,7 +36,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-class _Powers:
+class Powers:
     """Powers of the hash base and of its inverse, grown on demand."""
 
     size = 0
@@ -87,8 +87,8 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     last = word.copy()
     last[:-1] &= ~word[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    up, down = _Powers.upto(len(data))
-    sums = np.cumsum(_BYTE_VALUES[lower] * up[:len(data)])
+    up, down = Powers.upto(len(data))
+    sums = np.cumsum(BYTE_VALUES[lower] * up[:len(data)])
     sums_before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
     hashes = mix((sums[ends] - sums_before) * down[starts] + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, offsets)

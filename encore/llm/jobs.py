@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import pack_documents
+from encore.llm.personal_data import KINDS, find_personal_data, train_personal_data_tagger
 from encore.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from encore.llm.repeated_text import find_repeated_text, without_spans
 from encore.sources.inputs import read_table
 
 # A document scoring at least this much counts as good.
@@ -56,3 +58,29 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes in 200-byte strings that occur elsewhere.
+
+    All copies count, the first included; the digest is of what is left.
+    """
+    found = find_repeated_text(read_table(spark, data_dir, "documents").select("doc_id", "text"), keep_first=False)
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"])
+    return found.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                        removed.alias("n_removed"), F.size("repeated").cast("long").alias("n_spans"),
+                        F.sha2(without_spans(F.col("text"), F.col("repeated")), 256).alias("kept_sha256"))
+
+
+def _written(spans: str):
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data per document: counts and digest of rule spans, and all spans."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(documents, train_personal_data_tagger(documents)).drop("text")
+    counts = [F.size(F.filter("rule_spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(_written("rule_spans"), 256).alias("base_sha256"),
+                        _written("spans").alias("spans"))
