@@ -37,8 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document already has; the first copy stays."""
     found = find_repeated_text(docs)
-    # A cut may fall inside a character; what is left of it goes too.
-    kept = F.regexp_replace(F.decode(without_spans(F.col("text"), F.col("repeated")), "UTF-8"), "�", "")
+    # A cut may fall inside a character; the damaged rest of it goes too.
+    kept = F.regexp_replace(F.make_valid_utf8(without_spans(F.col("text"), F.col("repeated")).cast("string")),
+                            "\ufffd", "")
     text = F.when(F.size("repeated") > 0, kept).otherwise(F.col("text"))
     return (found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .where((F.size("repeated") == 0) | (F.trim("text") != "")).select(docs.columns))

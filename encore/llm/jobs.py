@@ -12,11 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.chat_format import format_conversations, learned_text, read_turns
+from encore.llm.embedding_dedup import link_near_duplicates
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import pack_documents
+from encore.llm.page_text import extract_main_text
 from encore.llm.personal_data import KINDS, find_personal_data, train_personal_data_tagger
 from encore.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from encore.llm.quality_rules import apply_quality_rules
 from encore.llm.repeated_text import find_repeated_text, without_spans
+from encore.llm.sampled_segmentation import sample_segmentations
 from encore.sources.inputs import read_table
 
 # A document scoring at least this much counts as good.
@@ -84,3 +89,36 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_written("rule_spans"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-based quality counts and verdicts, with each source judged as a host."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "source", "host_failure_rate")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return link_near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations and digest what is read back from the result."""
+    text = learned_text(F.col("formatted"), F.col("loss_spans"))
+    turns = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    read = format_conversations(conversations).withColumns({"turns": read_turns(F.col("formatted")), "learned": text})
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def sampled_turn_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled segmentations of every chat turn, for training with subword noise."""
+    return sample_segmentations(read_table(spark, data_dir, "conversations"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ["conv_id", "turn"])
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page with its length."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.arrow_text import mix, shingle_sets, text_slices
 from encore.llm.components import connected_components
-from encore.llm.scratch import materialise
+from encore.llm.scratch import broadcast_if_small, materialise
 
 # Size bound of the table of frequent shingles that is sent to all tasks.
 MAX_FREQUENT = 500_000
@@ -102,11 +102,9 @@ def _parity(tokens: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
 
-def _node(tokens: np.ndarray) -> bytes:
-    """A 128-bit digest of a shingle set."""
-    if not len(tokens):
-        return b""
-    return np.array([mix(tokens, 7).sum(), mix(tokens, 8).sum()], np.uint64).tobytes()
+def _node(tokens: np.ndarray) -> int:
+    """A 64-bit digest of a shingle set."""
+    return int(mix(mix(tokens, 7).sum(keepdims=True), len(tokens)).view(np.int64)[0])
 
 
 def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int,
@@ -142,12 +140,12 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                 ids = batch.column(0).slice(first, len(offsets) - 1)
                 lists = pa.list_(pa.int64())
                 yield pa.record_batch({
-                    "doc_id": ids.cast(pa.int64()), "node": pa.array(rows["node"], pa.binary()),
+                    "doc_id": ids.cast(pa.int64()), "node": pa.array(rows["node"], pa.int64()),
                     "n_shingles": pa.array(rows["n_shingles"], pa.int64()), "prefix": pa.array(rows["prefix"], lists),
                     "orders": pa.array(rows["orders"], lists), "sketch": pa.array(rows["sketch"], lists)})
 
     return docs.select(id_col, text_col).mapInArrow(
-        describe, "doc_id long, node binary, n_shingles long, prefix array<long>, orders array<long>, sketch array<long>")
+        describe, "doc_id long, node long, n_shingles long, prefix array<long>, orders array<long>, sketch array<long>")
 
 
 def _orders_meet() -> Column:
@@ -164,10 +162,14 @@ def _few_differences(percent: int) -> Column:
     return differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str,
+def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, id_col: str, text_col: str,
             width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold."""
-    about = nodes.select("node", "doc_id", "n_shingles", "orders", "sketch")
+    pairs = materialise(pairs, "candidates")
+    wanted = broadcast_if_small(materialise(
+        pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted"))
+    about = materialise(described.join(wanted, "node", "left_semi").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in ("n_shingles", "orders", "sketch")]), "about")
     for side in "ab":
         pairs = pairs.join(about.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                         F.col("orders").alias(f"orders_{side}"),
@@ -180,14 +182,15 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, te
         for batch in batches:
             for _, data, offsets in text_slices(batch.column(0)):
                 found = list(shingle_sets(data, offsets, width))
-                yield pa.record_batch({"node": pa.array([_node(x) for x in found], pa.binary()),
+                yield pa.record_batch({"node": pa.array([_node(x) for x in found], pa.int64()),
                                        "tokens": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))})
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("_id"))
+    wanted = materialise(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
+    ids = broadcast_if_small(materialise(
+        about.join(wanted, "node", "left_semi").select(F.col("doc_id").alias("_id")), "wanted_ids"))
     texts = docs.join(ids, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi").select(text_col)
-    tokens = (texts.mapInArrow(sets, "node binary, tokens array<long>")
-              .join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+    tokens = (texts.mapInArrow(sets, "node long, tokens array<long>")
+              .join(broadcast_if_small(wanted), "node", "left_semi").dropDuplicates(["node"]))
     for side in "ab":
         pairs = pairs.join(tokens.select(F.col("node").alias(side), F.col("tokens").alias(f"tokens_{side}")), side)
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
@@ -207,34 +210,33 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     frequent = _frequent_shingles(docs, text_col, width)
     described = materialise(_describe(docs, id_col, text_col, width, percent, frequent), "shingles")
-    nodes = materialise(described.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
-        F.first("orders").alias("orders"), F.first("sketch").alias("sketch")), "nodes")
+    sets = described.where("n_shingles > 0")
 
-    leading = nodes.select("node", F.explode(F.slice("prefix", 1, LEADING)).alias("token"))
+    leading = sets.select("node", F.explode(F.slice("prefix", 1, LEADING)).alias("token"))
     heads = leading.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
     stars = leading.join(heads, "token").where("node > a").select("a", F.col("node").alias("b")).distinct()
-    near = materialise(_linked(stars, nodes, docs, id_col, text_col, width, percent), "links")
+    near = materialise(_linked(stars, sets, docs, id_col, text_col, width, percent), "links")
     groups = connected_components(near)
 
-    grouped = nodes.join(groups, "node", "left").select(
-        "node", "n_shingles", F.coalesce("component", "node").alias("component"), "prefix")
-    postings = grouped.select("node", "component", "n_shingles", F.explode("prefix").alias("token"))
-    open_tokens = postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+    component = F.coalesce("component", "node").alias("component")
+    tokens = sets.join(broadcast_if_small(groups), "node", "left").select(
+        "node", component, F.explode("prefix").alias("token"))
+    open_tokens = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low < high").select("token")
-    rest = materialise(postings.join(open_tokens, "token", "left_semi"), "postings")
-    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles")])
-                   for s in "ab")
+    rest = materialise(tokens.select("token", "node").join(open_tokens, "token", "left_semi").distinct(), "postings")
+    about = materialise(sets.groupBy("node").agg(F.first("n_shingles").alias("n")).join(groups, "node", "left")
+                        .select("node", "n", component), "sizes")
+    rest = rest.join(about, "node")
+    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n")]) for s in "ab")
     across = (left.join(right, "token")
               .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                     & (100 * F.least("n_shingles_a", "n_shingles_b")
-                        >= percent * F.greatest("n_shingles_a", "n_shingles_b")))
+                     & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = _linked(across, nodes, docs, id_col, text_col, width, percent)
-    groups = connected_components(near.unionByName(more))
+    groups = connected_components(near.unionByName(
+        _linked(across, sets, docs, id_col, text_col, width, percent)))
 
-    named = described.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
-        "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
+    named = materialise(described.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))), "named")
     smallest = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrow_text import BYTE_VALUES, Powers, mix, text_slices
-from encore.llm.scratch import materialise
+from encore.llm.scratch import broadcast_if_small, materialise
 
 REPEATED_BYTES = 200
 GRAM_BYTES = 32
@@ -200,11 +200,12 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "last")).alias("first")), "run_kinds")
 
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    wanted = (kinds.join(several, "anchor").select(
+    wanted = materialise(kinds.join(several, "anchor").select(
         "anchor", "digest", "kinds", F.col("first.place").alias("first"), F.col("first.last").alias("last"))
         .groupBy(F.col("first.key").alias("key")).agg(F.collect_list(
-            F.struct("anchor", "digest", "kinds", "first", "last")).alias("run")))
-    once = texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"])
+            F.struct("anchor", "digest", "kinds", "first", "last")).alias("run")), "wanted_runs")
+    once = (texts.select("key", "text").join(broadcast_if_small(wanted.select("key")), "key", "left_semi")
+            .dropDuplicates(["key"]).join(wanted, "key"))
     bytes_of_run = F.expr(f"substring(cast(text as binary), int(run.first.start) + 1, int(run.last - run.first.start) + {length})")
     cut = materialise(once.select("text", F.explode("run").alias("run")).select(
         "run.anchor", "run.digest", "run.kinds", "run.first", bytes_of_run.alias("bytes")), "run_bytes")
