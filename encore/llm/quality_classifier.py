@@ -25,7 +25,7 @@ BUCKET_BITS = 17
 CHARACTER_NGRAMS = (3, 5)
 # Labelled rows the model is fitted on; training time and memory depend on
 # this bound, never on the corpus.
-MAX_TRAINING_ROWS = 3000
+MAX_TRAINING_ROWS = 2000
 DIMENSIONS, EPOCHS, LEARNING_RATE = 8, 4, 0.5
 
 
@@ -41,18 +41,17 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
-def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature buckets of all texts of a slice and the text each belongs to."""
+def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature buckets of all texts of a slice and the text each belongs to, by kind."""
     texts = len(offsets) - 1
     words, firsts = hash_words(data, offsets)
     owner = np.repeat(np.arange(texts, dtype=np.int32), np.diff(firsts))
-    buckets, owners = [_bucket(words)], [owner]
+    yield _bucket(words), owner
     if len(words) > 1:
         same = owner[1:] == owner[:-1]
         pairs = mix(words[:-1] + mix(words[1:], 1), 2)
         pairs[words[1:] == words[:-1]] = 0  # a word said twice, whichever word it is
-        buckets.append(_bucket(pairs)[same])
-        owners.append(owner[1:][same])
+        yield _bucket(pairs)[same], owner[1:][same]
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     starts = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
     owner = np.repeat(np.arange(texts, dtype=np.int32), np.diff(starts))
@@ -68,9 +67,7 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         rolling ^= rolling >> np.uint64(29)
         rolling *= np.uint64(0xBF58476D1CE4E5B9)
         same = owner[n - 1:] == owner[:size]
-        buckets.append(_bucket(rolling)[same])
-        owners.append(owner[:size][same])
-    return np.concatenate(buckets), np.concatenate(owners)
+        yield _bucket(rolling)[same], owner[:size][same]
 
 
 def _counted_features(rows: DataFrame, text_col: str, label_col: str) -> DataFrame:
@@ -78,7 +75,7 @@ def _counted_features(rows: DataFrame, text_col: str, label_col: str) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(0)):
-                buckets, owners = _features(data, offsets)
+                buckets, owners = map(np.concatenate, zip(*_features(data, offsets)))
                 keys, n = np.unique(owners.astype(np.int64) << BUCKET_BITS | buckets, return_counts=True)
                 cuts = np.searchsorted(keys, np.arange(1, len(offsets) - 1) << BUCKET_BITS)
                 found = np.split((keys & (2**BUCKET_BITS - 1)).astype(np.int32), cuts)
@@ -156,9 +153,10 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
         for batch in batches:
             scores = []
             for _, data, offsets in text_slices(batch.column(place)):
-                buckets, owners = _features(data, offsets)
-                n = np.bincount(owners, minlength=len(offsets) - 1)
-                total = np.bincount(owners, weights=model.weights[buckets], minlength=len(offsets) - 1)
+                n = total = np.zeros(len(offsets) - 1)
+                for buckets, owners in _features(data, offsets):
+                    n = n + np.bincount(owners, minlength=len(n))
+                    total = total + np.bincount(owners, weights=model.weights[buckets], minlength=len(n))
                 scores.append(1 / (1 + np.exp(-(total / np.maximum(1, n) + model.offset))))
             scores = np.concatenate(scores) if scores else np.zeros(0)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],

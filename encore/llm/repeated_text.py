@@ -34,7 +34,7 @@ from encore.llm.scratch import broadcast_if_small, materialise
 REPEATED_BYTES = 200
 GRAM_BYTES = 32
 # Bytes of runs that one suffix array holds.
-SUFFIX_ARRAY_BYTES = 3_000_000
+SUFFIX_ARRAY_BYTES = 1_500_000
 # Different runs of one anchor up to which the anchor goes to a suffix array.
 MAX_RUNS_SORTED = 5_000
 
