@@ -36,7 +36,7 @@ MAX_FREQUENT = 500_000
 # Shingles in fewer documents than this are never called frequent.
 MIN_FREQUENT = 32
 # Tokens counted together in a task before repeated ones are passed on.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_000_000
 # Leading tokens by which the first pass groups nodes.
 LEADING = 8
 # Further token orders whose prefixes must also meet, and bits kept of each.

@@ -28,7 +28,7 @@ from encore.llm.arrow_text import text_slices
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Words whose tokens a task remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
