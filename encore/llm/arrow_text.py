@@ -14,14 +14,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 500_000
+# Upper bounds of the batches that Spark sends to tasks that read texts.
+BATCH_BYTES, BATCH_ROWS = 8_000_000, 2_000
 
 BYTE_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Return ``df`` after lowering the session's Arrow batch size.
+
+    Texts vary from a word to megabytes, and Spark's default batches would
+    take more memory than the work on them.
+    """
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch",
+             min(BATCH_ROWS, int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) or BATCH_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A bijective scramble of 64-bit values; each seed gives another order."""
     x = values + np.uint64((int(seed) * 0xD1342543DE82EF95 + 0x632BE59BD9B4E019) % 2**64)

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.arrow_text import mix, shingle_sets, text_slices
+from encore.llm.arrow_text import in_small_batches, mix, shingle_sets, text_slices
 from encore.llm.components import connected_components
 from encore.llm.scratch import broadcast_if_small, materialise
 
@@ -208,7 +208,7 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     empty texts have no shingles and are their own component; a row without
     an id joins a component but cannot name it. Other columns are ignored.
     """
-    frequent = _frequent_shingles(docs, text_col, width)
+    frequent = _frequent_shingles(in_small_batches(docs), text_col, width)
     described = materialise(_describe(docs, id_col, text_col, width, percent, frequent), "shingles")
     sets = described.where("n_shingles > 0")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm.arrow_text import text_slices
+from encore.llm.arrow_text import in_small_batches, text_slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -187,4 +187,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         if pieces:
             yield batch_of(pieces)
 
-    return docs.select(id_col, text_col).mapInArrow(pack, _PIECES)
+    return in_small_batches(docs).select(id_col, text_col).mapInArrow(pack, _PIECES)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.arrow_text import text_slices
+from encore.llm.arrow_text import in_small_batches, text_slices
 from encore.llm.sequence_tagger import CharacterTagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -196,7 +196,7 @@ def find_personal_data(docs: DataFrame, tagger: CharacterTagger | None, text_col
     are ordered by kind and start. NULL and empty texts have none. All other
     columns pass through; existing columns of these names are replaced.
     """
-    docs = docs.drop("rule_spans", "spans")
+    docs = in_small_batches(docs).drop("rule_spans", "spans")
     place = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     span_list = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.arrow_text import hash_words, mix, text_slices
+from encore.llm.arrow_text import hash_words, in_small_batches, mix, text_slices
 
 BUCKET_BITS = 17
 CHARACTER_NGRAMS = (3, 5)
@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     NULL and empty texts get the score of a text without features. All other
     columns pass through; an existing ``score_col`` is replaced.
     """
-    docs = docs.drop(score_col)
+    docs = in_small_batches(docs).drop(score_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.arrow_text import BYTE_VALUES, Powers, mix, text_slices
+from encore.llm.arrow_text import BYTE_VALUES, Powers, in_small_batches, mix, text_slices
 from encore.llm.scratch import broadcast_if_small, materialise
 
 REPEATED_BYTES = 200
@@ -189,7 +189,7 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     copies of each other and share one result, the first one's. All columns
     pass through; an existing ``repeated`` is replaced.
     """
-    docs = docs.drop("repeated").withColumn("_key", _document_key(id_col, text_col))
+    docs = in_small_batches(docs).drop("repeated").withColumn("_key", _document_key(id_col, text_col))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col("_key").alias("key"),
                         F.coalesce(text_col, F.lit("")).alias("text")).where(F.octet_length("text") >= length)
     runs = materialise(_all_runs(texts, length), "runs")
