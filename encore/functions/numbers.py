@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.functions.util import as_column
 
 # Integer text: an optional minus sign followed by ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # Wide enough for any bigint or decimal(18,0) value plus 18 fraction digits,
 # so rounding to whole numbers happens once, on the exact decimal value.

@@ -35,7 +35,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     """Stationary PageRank scores ``(node, score)`` of the nodes on any edge.
 
     score(v) = (1 - d)/n + d * (sum over edges u->v of score(u) * w(u,v) / out(u)
-               + dangling / n); scores sum to 1.
+               + dangling / n); scores sum to 1. Raises RuntimeError if the scores have not
+    settled within ``max_iterations``.
     """
     spark = edges.sparkSession
     work = scratch_path(spark, "pagerank")
@@ -84,5 +85,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         dangling = stats["dangling"] or 0.0
         if (stats["delta"] or 0.0) < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by {stats['delta']} after {max_iterations} iterations")
     log.info("pagerank: %d nodes, %d iterations", n, iterations)
     return ranks.select("node", "score")

@@ -50,7 +50,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     tagged = written.select("*", F.col("_metadata.file_name").alias("_file"),
                             F.col("_metadata.row_index").alias("_row"))
     part = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
-    chunk = F.coalesce(F.regexp_extract("_file", r"-c(\d+)", 1).cast("long"), F.lit(0))
+    chunk = F.coalesce(F.regexp_extract("_file", r"-c(\d+)\.", 1).cast("long"), F.lit(0))
     sizes = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows")).select(
         "_file", "_rows", part.alias("_part"), chunk.alias("_chunk"))
     before = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)

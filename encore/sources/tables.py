@@ -73,6 +73,10 @@ class Warehouse:
                                f"{self.table_path(table)}/_versions/{m.group(2)}")
         return best
 
+    def tables(self) -> list[str]:
+        """Names of all tables under the root, in order."""
+        return sorted(self._list_names(self.root))
+
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 

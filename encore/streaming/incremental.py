@@ -68,7 +68,7 @@ def split_by_file(spark: SparkSession, events: DataFrame, files: list[str]) -> D
     if not files:
         return events.limit(0)
     path = scratch_path(spark, "events-by-file")
-    events.where(F.col("log_file").isin(files)).repartition("log_file").write.partitionBy("log_file").parquet(path)
+    events.where(F.col("log_file").isin(files)).hint("rebalance", "log_file").write.partitionBy("log_file").parquet(path)
     return spark.read.schema(events.schema).parquet(path)
 
 
