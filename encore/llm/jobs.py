@@ -81,11 +81,15 @@ def _written(spans: str):
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
 
 
+def _number_of_kind(spans: str, kind: str):
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data per document: counts and digest of rule spans, and all spans."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(documents, train_personal_data_tagger(documents)).drop("text")
-    counts = [F.size(F.filter("rule_spans", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [_number_of_kind("rule_spans", kind).cast("long").alias(f"n_{kind}")
               for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_written("rule_spans"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))
