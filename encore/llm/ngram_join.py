@@ -8,12 +8,18 @@ inside groups of copies:
 2. Every set is put into several global token orders, each with the frequent
    shingles last. Two similar sets share a token within the first
    ``n - ceil(threshold * n) + 1`` of every order.
-3. A first pass links each node to the smallest node that shares one of its
-   leading tokens, so groups of near copies join in about one pair per member.
+3. A first pass takes a few tokens of each node, the same ones in most near
+   copies, and links it to the most typical node that shares one: the one with
+   the most frequent and fewest rare shingles. Groups of near copies join in
+   about one pair per member.
 4. A second pass takes all prefix tokens of the first order and emits only
-   pairs of nodes that are still in different components. Pairs must pass the
-   other orders' prefixes, the size bound and a bound on the symmetric
-   difference before their sets are compared.
+   pairs of nodes that are still in different components. If a token is the
+   first that two nodes share, all tokens before it differ. Its place therefore
+   bounds the size of a partner, and tokens without a partner that small are
+   dropped before nodes are paired. Texts that resemble a large group but do
+   not link to it have their own shingles first and drop out here.
+5. Pairs must pass the other orders' prefixes, the size bound and a bound on
+   the symmetric difference before their sets are compared.
 
 All filters are exact: they drop no pair that reaches the threshold.
 """
@@ -37,7 +43,7 @@ MAX_FREQUENT = 500_000
 MIN_FREQUENT = 32
 # Tokens counted together in a task before repeated ones are passed on.
 COUNTED_TOGETHER = 1_000_000
-# Leading tokens by which the first pass groups nodes.
+# Tokens by which the first pass groups nodes.
 LEADING = 8
 # Further token orders whose prefixes must also meet, and bits kept of each.
 ORDERS, ORDER_WORDS = 2, 4
@@ -109,25 +115,31 @@ def _node(tokens: np.ndarray) -> int:
 
 def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int,
               frequent: np.ndarray) -> DataFrame:
-    """One row per document: its set's digest, size, prefix tokens and filters."""
+    """One row per document: its set's digest, size, tokens to join by and filters.
+
+    ``typical`` orders nodes by how many more frequent shingles than rare ones
+    they have.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                rows = {k: [] for k in ("node", "n_shingles", "prefix", "orders", "sketch")}
+                rows = {k: [] for k in ("node", "n_shingles", "typical", "leading", "prefix", "orders", "sketch")}
                 for tokens in shingle_sets(data, offsets, width):
                     n = len(tokens)
                     rows["node"].append(_node(tokens))
                     rows["n_shingles"].append(n)
                     if not n:
-                        for k in ("prefix", "orders", "sketch"):
+                        for k in ("typical", "leading", "prefix", "orders", "sketch"):
                             rows[k].append(None)
                         continue
                     at = np.searchsorted(known, tokens)
                     common = np.zeros(n, bool)
                     common[at < len(known)] = known[at[at < len(known)]] == tokens[at < len(known)]
+                    rows["typical"].append((2 * int(common.sum()) - n << 32) + (rows["node"][-1] & 0xFFFFFFFF))
+                    rows["leading"].append(tokens[np.argsort(mix(tokens))[:LEADING]].view(np.int64))
                     p, orders = _prefix_length(n, percent), []
                     for order in range(ORDERS + 1):
                         ranked = tokens[np.lexsort((mix(tokens, order), common))[:p]]
@@ -141,11 +153,14 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                 lists = pa.list_(pa.int64())
                 yield pa.record_batch({
                     "doc_id": ids.cast(pa.int64()), "node": pa.array(rows["node"], pa.int64()),
-                    "n_shingles": pa.array(rows["n_shingles"], pa.int64()), "prefix": pa.array(rows["prefix"], lists),
+                    "n_shingles": pa.array(rows["n_shingles"], pa.int64()),
+                    "typical": pa.array(rows["typical"], pa.int64()),
+                    "leading": pa.array(rows["leading"], lists), "prefix": pa.array(rows["prefix"], lists),
                     "orders": pa.array(rows["orders"], lists), "sketch": pa.array(rows["sketch"], lists)})
 
     return docs.select(id_col, text_col).mapInArrow(
-        describe, "doc_id long, node long, n_shingles long, prefix array<long>, orders array<long>, sketch array<long>")
+        describe, "doc_id long, node long, n_shingles long, typical long, leading array<long>, prefix array<long>, "
+                  "orders array<long>, sketch array<long>")
 
 
 def _orders_meet() -> Column:
@@ -197,6 +212,20 @@ def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, id_col: str
     return pairs.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
+def _largest_partner(percent: int) -> Column:
+    """The largest set that can link to one of ``n`` tokens if the token at
+    ``place`` is the first that both share."""
+    shared = F.col("n") - F.col("place")
+    return F.floor((100 + percent) * shared / percent - F.col("n") + 1e-6).alias("largest")
+
+
+def _open_tokens(postings: DataFrame) -> DataFrame:
+    """Tokens of several components, with the size of their smallest node."""
+    return (postings.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min("n").alias("smallest"))
+            .where("low < high").select("token", "smallest"))
+
+
 def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar.
@@ -212,25 +241,28 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     described = materialise(_describe(docs, id_col, text_col, width, percent, frequent), "shingles")
     sets = described.where("n_shingles > 0")
 
-    leading = sets.select("node", F.explode(F.slice("prefix", 1, LEADING)).alias("token"))
-    heads = leading.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z")
-    stars = leading.join(heads, "token").where("node > a").select("a", F.col("node").alias("b")).distinct()
+    leading = sets.select("node", "typical", F.explode("leading").alias("token"))
+    heads = (leading.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"),
+                                          F.max_by("node", "typical").alias("head"))
+             .where("low < high").select("token", "head"))
+    stars = (leading.join(heads, "token").where("node <> head")
+             .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct())
     near = materialise(_linked(stars, sets, docs, id_col, text_col, width, percent), "links")
     groups = connected_components(near)
 
     component = F.coalesce("component", "node").alias("component")
-    tokens = sets.join(broadcast_if_small(groups), "node", "left").select(
-        "node", component, F.explode("prefix").alias("token"))
-    open_tokens = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("token")
-    rest = materialise(tokens.select("token", "node").join(open_tokens, "token", "left_semi").distinct(), "postings")
-    about = materialise(sets.groupBy("node").agg(F.first("n_shingles").alias("n")).join(groups, "node", "left")
-                        .select("node", "n", component), "sizes")
-    rest = rest.join(about, "node")
-    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n")]) for s in "ab")
+    tokens = (sets.join(broadcast_if_small(groups), "node", "left")
+              .select("node", component, F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
+              .withColumn("largest", _largest_partner(percent)))
+    open_tokens = _open_tokens(tokens)
+    rest = materialise(tokens.join(open_tokens, "token").where("smallest <= largest").drop("place", "smallest")
+                       .distinct(), "postings")
+    rest = rest.join(_open_tokens(rest).drop("smallest"), "token")
+    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "largest")])
+                   for s in "ab")
     across = (left.join(right, "token")
               .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                     & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+                     & (F.col("n_a") <= F.col("largest_b")) & (F.col("n_b") <= F.col("largest_a")))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = connected_components(near.unionByName(
         _linked(across, sets, docs, id_col, text_col, width, percent)))
