@@ -49,6 +49,9 @@ LEADING = 8
 ORDERS, ORDER_WORDS = 2, 4
 # 64-bit words of the parity sketch that bounds the symmetric difference.
 SKETCH_WORDS = 32
+# Sets from this size on also keep how many tokens fell on each bit: odd and
+# even alone can't tell apart sets that fill the sketch.
+LONG_SET = 3000
 
 
 def _frequent_shingles(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
@@ -101,11 +104,13 @@ def _bits(tokens: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
-def _parity(tokens: np.ndarray, words: int) -> np.ndarray:
-    """A bitmap whose bits say whether an odd number of tokens fell on them."""
+def _sketch(tokens: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray | None]:
+    """Bits that say whether an odd number of tokens fell on them; for long
+    sets also these numbers, up to 127."""
     place = (tokens >> np.uint64(20)) % np.uint64(64 * words)
-    odd = np.bincount(place.astype(np.int64), minlength=64 * words).astype(np.uint8) & 1
-    return np.packbits(odd, bitorder="little").view(np.uint64)
+    fell = np.bincount(place.astype(np.int64), minlength=64 * words)
+    odd = np.packbits((fell & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+    return odd, np.minimum(fell, 127).astype(np.int8) if len(tokens) >= LONG_SET else None
 
 
 def _node(tokens: np.ndarray) -> int:
@@ -126,13 +131,13 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
         known = shared.value
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                rows = {k: [] for k in ("node", "n_shingles", "typical", "leading", "prefix", "orders", "sketch")}
+                rows = {k: [] for k in ("node", "n_shingles", "typical", "leading", "prefix", "orders", "sketch", "fell")}
                 for tokens in shingle_sets(data, offsets, width):
                     n = len(tokens)
                     rows["node"].append(_node(tokens))
                     rows["n_shingles"].append(n)
                     if not n:
-                        for k in ("typical", "leading", "prefix", "orders", "sketch"):
+                        for k in ("typical", "leading", "prefix", "orders", "sketch", "fell"):
                             rows[k].append(None)
                         continue
                     at = np.searchsorted(known, tokens)
@@ -148,7 +153,9 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                         else:
                             orders.append(_bits(mix(ranked, 50), ORDER_WORDS))
                     rows["orders"].append(np.concatenate(orders).view(np.int64))
-                    rows["sketch"].append(_parity(tokens, SKETCH_WORDS).view(np.int64))
+                    odd, fell = _sketch(tokens, SKETCH_WORDS)
+                    rows["sketch"].append(odd.view(np.int64))
+                    rows["fell"].append(fell)
                 ids = batch.column(0).slice(first, len(offsets) - 1)
                 lists = pa.list_(pa.int64())
                 yield pa.record_batch({
@@ -156,11 +163,12 @@ def _describe(docs: DataFrame, id_col: str, text_col: str, width: int, percent:
                     "n_shingles": pa.array(rows["n_shingles"], pa.int64()),
                     "typical": pa.array(rows["typical"], pa.int64()),
                     "leading": pa.array(rows["leading"], lists), "prefix": pa.array(rows["prefix"], lists),
-                    "orders": pa.array(rows["orders"], lists), "sketch": pa.array(rows["sketch"], lists)})
+                    "orders": pa.array(rows["orders"], lists), "sketch": pa.array(rows["sketch"], lists),
+                    "fell": pa.array(rows["fell"], pa.list_(pa.int8()))})
 
     return docs.select(id_col, text_col).mapInArrow(
         describe, "doc_id long, node long, n_shingles long, typical long, leading array<long>, prefix array<long>, "
-                  "orders array<long>, sketch array<long>")
+                  "orders array<long>, sketch array<long>, fell array<byte>")
 
 
 def _orders_meet() -> Column:
@@ -174,6 +182,9 @@ def _few_differences(percent: int) -> Column:
     """Whether the sketches allow as few differing shingles as a link has."""
     differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                             F.lit(0), lambda total, x: total + x)
+    of_long = F.aggregate(F.zip_with("fell_a", "fell_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
+                          F.lit(0), lambda total, x: total + x)
+    differing = F.greatest(differing, of_long)
     return differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
 
 
@@ -184,11 +195,12 @@ def _linked(pairs: DataFrame, described: DataFrame, docs: DataFrame, id_col: str
     wanted = broadcast_if_small(materialise(
         pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted"))
     about = materialise(described.join(wanted, "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in ("n_shingles", "orders", "sketch")]), "about")
+        F.min("doc_id").alias("doc_id"), *[F.first(k).alias(k) for k in ("n_shingles", "orders", "sketch", "fell")]), "about")
     for side in "ab":
         pairs = pairs.join(about.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_{side}"),
                                         F.col("orders").alias(f"orders_{side}"),
-                                        F.col("sketch").alias(f"sketch_{side}")), side)
+                                        F.col("sketch").alias(f"sketch_{side}"),
+                                        F.col("fell").alias(f"fell_{side}")), side)
     sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     pairs = materialise(pairs.where(sized & _orders_meet() & _few_differences(percent)).select("a", "b", "n_a", "n_b"),
                         "pairs")
