@@ -45,7 +45,28 @@ def words_of(text: str | None) -> list[str]:
     return [word for word in re.split(SPACE, text or "") if word]
 
 
-def test_similar_documents_match_all_pairs(docs, texts):
+@pytest.fixture(scope="module")
+def crowd() -> list[tuple]:
+    """Made-up texts: a crowd around one text, about half of them too far from
+    it to link, and long texts that share only their opening."""
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(150)]
+    out = []
+    for k in range(90):
+        near = template[:rng.choice((150, 150, 140, 118))]
+        for at in rng.sample(range(len(near)), k % 10):
+            near[at] = f"own{k}x{at}"
+        out.append(" ".join(near))
+    for k in range(5):
+        long = template[:60] + [f"w{rng.randrange(2000)}" for _ in range(5000)]
+        out += [" ".join(long), " ".join(long[:4500 - 300 * k])]
+    return [(k, text, "host") for k, text in enumerate(out)]
+
+
+@pytest.mark.parametrize("rows", ["texts", "crowd"])
+def test_similar_documents_match_all_pairs(spark, rows, request):
+    texts = request.getfixturevalue(rows)
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
     sets = []
     for _, text, _ in texts:
         words = words_of((text or "").lower() if (text or "").isascii() else (text or ""))
