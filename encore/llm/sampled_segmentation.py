@@ -3,21 +3,27 @@
 A text's segmentations form a lattice whose paths have probabilities. For
 ``samples`` distinct paths the search gives every path a Gumbel-perturbed log
 probability and returns those with the largest, without listing them all: a
-priority queue holds partial paths, each with the largest perturbed value of
-its completions, drawn when its parent is opened. The next value after the
+priority queue holds sets of paths, each with the largest perturbed value in
+it. Opening a set draws its best path, step by step; the paths that leave this
+one at each step are the sets that remain, and their values follow a Gumbel
+distribution cut off at the value of the opened set. The next value after the
 last sample gives each one's chance of being included.
 
-Pieces never reach across a space, so the lattice of a word is built once and
-remembered. Random numbers depend on the row only.
+Pieces never reach across a space, and what can follow within a word depends on
+its remaining characters only. So words share the lattice of equal endings,
+which is built once and remembered. Random numbers depend on the row only.
 """
 
 from __future__ import annotations
 
 import heapq
-import random
+from bisect import bisect
 from collections.abc import Iterator
-from math import exp, expm1, inf, log, log1p
+from itertools import accumulate, chain, islice
+from math import exp, expm1, inf, log
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,10 +31,41 @@ from pyspark.sql import functions as F
 
 SAMPLES = 2
 SPACE = "▁"
-MAX_REMEMBERED_WORDS = 100_000
+# How many word endings a task remembers, and their greatest length.
+MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 200_000, 32
 
-# Of each position: (end, piece id, log weight plus that of all completions).
-Lattice = list[list[tuple[int, int, float]]]
+
+class Step(NamedTuple):
+    """One piece at the start of a word's ending."""
+
+    then: Ending | None  # None at the end of the word
+    ids: tuple[int, ...]
+    chance: float  # log probability among the steps from there
+    others: float  # log probability of all other steps from there
+
+
+class Ending(NamedTuple):
+    """The segmentations of a word's last characters."""
+
+    bounds: list[float]  # between the steps, in [0, 1)
+    steps: list[Step]
+    weight: float  # log of the total weight
+
+
+def _weigh(steps: list[tuple[Ending | None, tuple[int, ...], float]]) -> Ending:
+    """An ending from its first steps, given as (then, ids, log weight with all that may follow)."""
+    if len(steps) == 1:
+        then, ids, weight = steps[0]
+        return Ending([], [Step(then, ids, 0.0, -inf)], weight)
+    top = max(x[2] for x in steps)
+    parts = [exp(x[2] - top) for x in steps]
+    total = sum(parts)
+    size, made = log(total), []
+    for k, (then, ids, weight) in enumerate(steps):
+        # Summed anew: a difference would lose small chances.
+        others = sum(parts[:k]) + sum(parts[k + 1:])
+        made.append(Step(then, ids, weight - top - size, log(others) - size if others else -inf))
+    return Ending([x / total for x in accumulate(parts[:-1])], made, top + size)
 
 
 class SegmentationSampler:
@@ -46,27 +83,32 @@ class SegmentationSampler:
         self.pieces = {pieces.id_to_piece(k): (k, -log(k + 10)) for k in ids
                        if not (pieces.is_byte(k) or pieces.is_control(k) or pieces.is_unknown(k))}
         self.longest = max(map(len, self.pieces))
-        self.words: dict[str, tuple[Lattice, float]] = {}
-
-    def _lattice(self, word: str) -> tuple[Lattice, float]:
-        """The steps from each position of a word and its total log weight."""
-        if word in self.words:
-            return self.words[word]
-        size, after = len(word), [0.0] * (len(word) + 1)
-        steps: Lattice = [[] for _ in word]
+        self.endings: dict[str, Ending] = {}
+
+    def _lattice(self, word: str) -> Ending:
+        """The segmentations of a word."""
+        if word in self.endings:
+            return self.endings[word]
+        if len(self.endings) >= MAX_REMEMBERED:
+            self.endings.clear()
+        size = len(word)
+        made: list[Ending | None] = [None] * (size + 1)
         for start in range(size - 1, -1, -1):
-            own = [(end, *self.pieces[word[start:end]]) for end in range(start + 1, min(size, start + self.longest) + 1)
-                   if word[start:end] in self.pieces]
+            short = size - start <= MAX_REMEMBERED_LENGTH
+            if short and (known := self.endings.get(word[start:])):
+                made[start] = known
+                continue
+            steps = []
+            for end in range(start + 1, min(size, start + self.longest) + 1):
+                if found := self.pieces.get(word[start:end]):
+                    steps.append((made[end], (found[0],), found[1] + (made[end].weight if end < size else 0.0)))
             if word[start] not in self.pieces:
-                own.append((start + 1, -1 - start, -20.0))
-            steps[start] = [(end, piece, weight + after[end]) for end, piece, weight in own]
-            top = max(x[2] for x in steps[start])
-            after[start] = top + log(sum(exp(x[2] - top) for x in steps[start]))
-            steps[start] = [(end, piece, value - after[start]) for end, piece, value in steps[start]]
-        if len(self.words) >= MAX_REMEMBERED_WORDS:
-            self.words.clear()
-        self.words[word] = steps, after[0]
-        return self.words[word]
+                spelled = tuple(self.bytes[x] for x in word[start].encode())
+                steps.append((made[start + 1], spelled, (made[start + 1].weight if start + 1 < size else 0.0) - 20.0))
+            made[start] = _weigh(steps)
+            if short:
+                self.endings[word[start:]] = made[start]
+        return made[0]
 
     def sample(self, text: str, samples: int, seed: int) -> list[tuple[list[int], float, float]]:
         """Up to ``samples`` distinct segmentations: ids, log probability, inclusion chance.
@@ -74,48 +116,47 @@ class SegmentationSampler:
         In order of their perturbed values. A text with fewer segmentations
         returns all of them, each with inclusion chance 1.
         """
-        words = (SPACE + text.replace(" ", SPACE)).split(SPACE)[1:] if text else []
-        words = [SPACE + word for word in words]
-        lattices = [self._lattice(word)[0] for word in words]
-        draw = random.Random(seed).random
-        # Entries: minus perturbed value, tie-breaker, log probability, word, position, path.
-        queue = [(log(-log(draw() or 0.5)), 0, 0.0, 0, 0, None)]
+        words = [SPACE + word for word in text.replace(" ", SPACE).split(SPACE)] if text else []
+        lattices = [self._lattice(word) for word in words]
+        random = np.random.default_rng(seed % 2**64)
+        # Sets of paths: minus largest value, tie-breaker, a path, the step where they leave it, pieces barred there.
+        queue: list[tuple[float, int, list[Step], int, list[tuple[int, ...]]]] = [(-random.gumbel(), 0, [], 0, [])]
         found, made = [], 0
-        while queue and len(found) <= samples:
-            value, _, chance, word, at, path = heapq.heappop(queue)
-            while word < len(words):
-                steps = lattices[word][at]
-                if len(steps) == 1:
-                    end, piece, _ = steps[0]
-                    path = (path, word, at, piece)
-                else:
-                    drawn = [chance + step[2] - log(-log(draw() or 0.5)) for step in steps]
-                    top = max(drawn)
-                    first = drawn.index(top)
-                    for k, (end, piece, more) in enumerate(steps):
-                        if k == first:
-                            continue
-                        # The value given that the largest of all equals the parent's.
-                        v = -value - drawn[k] + log1p(-exp(drawn[k] - top)) if drawn[k] < top else -inf
-                        own = -value - max(0.0, v) - log1p(exp(-abs(v)))
-                        made += 1
-                        last = end == len(words[word])
-                        heapq.heappush(queue, (-own, made, chance + more, word + last, 0 if last else end,
-                                               (path, word, at, piece)))
-                    end, piece, more = steps[first]
-                    path, chance = (path, word, at, piece), chance + more
-                word, at = (word + 1, 0) if end == len(words[word]) else (word, end)
-            found.append((path, chance, -value))
-        limit = found[samples][2] if len(found) > samples else -inf
-        return [(self._ids(path, words), chance, -expm1(-exp(min(700.0, chance - limit))))
-                for path, chance, _ in found[:samples]]
-
-    def _ids(self, path: tuple | None, words: list[str]) -> list[int]:
-        out: list[int] = []
-        while path:
-            path, word, at, piece = path
-            out += [piece] if piece >= 0 else [self.bytes[x] for x in reversed(words[word][at].encode())]
-        return out[::-1]
+        while queue and len(found) < samples:
+            value, _, near, place, taken = heapq.heappop(queue)
+            path = near[:place]
+            word = sum(step.then is None for step in path)
+            draws = iter(random.random(sum(map(len, words[word:])) + 1).tolist())
+            ending = path[-1].then if path else None
+            if taken:
+                ending = ending or lattices[word]
+                left = _weigh([(x.then, x.ids, x.chance) for x in ending.steps if x.ids not in taken])
+                step = left.steps[bisect(left.bounds, next(draws))]
+                # Back to chances among all steps from there.
+                path.append(step._replace(chance=step.chance + left.weight, others=step.others + left.weight))
+                word, ending = word + (step.then is None), step.then
+            for first in islice(lattices, word, None):
+                ending = ending or first
+                while ending:
+                    bounds, steps, _ = ending
+                    step = steps[bisect(bounds, next(draws))] if bounds else steps[0]
+                    path.append(step)
+                    ending = step[0]
+            chances = np.cumsum([0.0, *(step[2] for step in path)])
+            found.append((path, float(chances[-1]), -value))
+            if len(path) == place:
+                continue
+            mass = chances[place:-1] + [step[3] for step in islice(path, place, None)]
+            values = -np.logaddexp(value, -mass - random.gumbel(size=len(mass)))
+            # Each set gives one path, so only as many as are still needed can be opened.
+            for k in np.argsort(values)[len(found) - samples - 1:].tolist():
+                if values[k] > -inf:
+                    made += 1
+                    known = [*taken, path[place].ids] if k == 0 else [path[place + k].ids]
+                    heapq.heappush(queue, (-float(values[k]), made, path, place + k, known))
+        limit = -queue[0][0] if queue else -inf
+        return [(list(chain.from_iterable(step[1] for step in path)), chance,
+                 -expm1(-exp(min(700.0, chance - limit)))) for path, chance, _ in found]
 
 
 def sample_segmentations(texts: DataFrame, model_path: str, keys: list[str], text_col: str = "text",
