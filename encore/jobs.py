@@ -252,12 +252,14 @@ def _default_tables(spark, data_dir):
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emptiness and NULL-key checks of the seven default tables (13 rows).
 
-    The report is returned in full; :func:`encore.operators.quality.raise_on_failure`
+    Tables come in load order, the catalogue first, and the first failure in
+    that order is logged. The report is returned in full; :func:`encore.operators.quality.raise_on_failure`
     turns a failed check into an error naming the first failure.
     """
     tables = _default_tables(spark, data_dir)
-    rules = [quality.TableRules(t, tables[t], wh_plans.NOT_NULL.get(t, [])) for t in wh_plans.WAREHOUSE_TABLES]
-    report = quality.check_tables(rules, with_unique=False, group_by_check=True)
+    order = sorted(wh_plans.WAREHOUSE_TABLES, key=lambda t: t != "staging_songs")
+    rules = [quality.TableRules(t, tables[t], wh_plans.NOT_NULL.get(t, [])) for t in order]
+    report = quality.check_tables(rules, with_unique=False)
     rows = report.collect()
     failure = quality.first_failure(rows)
     if failure:
@@ -265,20 +267,15 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, quality.REPORT_SCHEMA)
 
 
-def _tolerant_tables(spark, data_dir):
-    ev, songs = _inputs(spark, data_dir)
-    fact = facts.songplays_tolerant(ev, songs)
-    return {"songplays": fact, "users": dims.users_distinct(ev), "songs": dims.songs_dim(songs),
-            "artists": dims.artists_dim(songs), "time": dims.time_dim_from_fact(fact)}
-
-
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every primary-key and NOT NULL violation of the tolerant variant's tables."""
-    tables = _tolerant_tables(spark, data_dir)
+    """Publish the tolerant variant's tables that keep their constraints.
+
+    Returns every primary-key and NOT NULL violation; tables with one are held back.
+    """
     required = {"songplays": ["playid", "start_time", "userid"], "users": ["userid"],
                 "songs": ["songid"], "artists": ["artistid"], "time": ["start_time"]}
-    rules = [quality.TableRules(t, tables[t], required[t], wh_plans.UNIQUE[t]) for t in required]
-    return quality.constraint_violations(rules)
+    return wh_plans.publish_valid_tables(spark, *_inputs(spark, data_dir),
+                                         warehouse_root(spark, data_dir, "constrained"), wh_plans.TOLERANT, required)
 
 
 def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,14 +465,19 @@ def publish_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFra
     """Publish the default fact partitioned by year and month of start time.
 
     Rows without a start time land in the NULL partition. The table is
-    replaced atomically and read back with partition discovery, so a filter
-    on year or month prunes partitions at planning time.
+    replaced atomically. Each version is a catalogue table with its
+    partitions registered, and view ``songplays_partitioned`` shows the latest;
+    a filter on year or month reads only those partitions.
     """
     fact = facts.songplays_exact(*_inputs(spark, data_dir))
     dated = fact.select("*", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
     wh = Warehouse(spark, warehouse_root(spark, data_dir, "partitioned"))
-    wh.replace("songplays", dated, partition_by=["year", "month"])
-    published = wh.read("songplays", schema=dated.schema)
+    version = wh.replace("songplays", dated, partition_by=["year", "month"])
+    name, location = f"songplays_{version.name}", version.path.replace("'", "\\'")
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in dated.schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    published = spark.table(name)
     published.createOrReplaceTempView("songplays_partitioned")
     return published
 

@@ -21,7 +21,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.quality import REPORT_SCHEMA, TableRules, check_tables, first_failure, QualityCheckError
+from encore.operators.quality import (REPORT_SCHEMA, VIOLATION_SCHEMA, QualityCheckError, TableRules, check_tables,
+                                      constraint_violations, first_failure)
 from encore.plans import dimensions as dims
 from encore.plans import facts
 from encore.plans.ingest import accepted_events, accepted_songs, classify_log_lines, classify_song_files
@@ -123,13 +124,42 @@ def refresh_warehouse(spark: SparkSession, log_lines: DataFrame, song_files: Dat
     return report
 
 
+def publish_valid_tables(spark: SparkSession, staged_events: DataFrame, staged_songs: DataFrame, root: str,
+                         variant: Variant, required: dict[str, list[str]]) -> DataFrame:
+    """Build the fact and dimensions and publish those that keep their constraints.
+
+    ``required`` names each table's NOT NULL columns. A table with a violation
+    keeps its previous contents. Returns every violation, which is saved as
+    table ``constraint_violations``.
+    """
+    wh = Warehouse(spark, root)
+    versions: dict[str, str] = {}
+
+    def write(table: str, df: DataFrame) -> DataFrame:
+        versions[table] = wh.write_version(table, df)
+        return wh.read_version(table, versions[table])
+
+    tables = build_tables(staged_events, staged_songs, variant, write)
+    rules = [TableRules(name, df, required.get(name, []), UNIQUE[name]) for name, df in tables.items()]
+    wh.replace("constraint_violations", constraint_violations(rules))
+    violations = wh.read("constraint_violations", schema=VIOLATION_SCHEMA)
+    failed = {row["table_name"] for row in violations.select("table_name").distinct().collect()}
+    for table, version in versions.items():
+        if table in failed:
+            log.warning("not publishing %s: it violates a constraint; previous contents stay", table)
+        else:
+            wh.commit(table, version)
+    return violations
+
+
 def reload_serial_fact(spark: SparkSession, root: str, build: Callable[[int], DataFrame],
                        table: str = "songplays") -> DataFrame:
     """Replace ``table`` with ``build(start)``, where ``start`` continues the
     key counter of the previous load, so serial keys are never reused.
 
     The rows are swapped atomically: readers see either all old rows or all
-    new rows. Returns the published table.
+    new rows. Of two loads that start from the same counter, the later one
+    raises :class:`encore.sources.tables.CommitConflict`. Returns the published table.
     """
     wh = Warehouse(spark, root)
     current = wh.current(table)
@@ -138,5 +168,6 @@ def reload_serial_fact(spark: SparkSession, root: str, build: Callable[[int], Da
     name = wh.write_version(table, fresh)
     written = wh.read_version(table, name)
     high = written.agg(F.max("playid")).first()[0]
-    wh.commit(table, name, serial_high=int(high) if high is not None else start - 1)
+    wh.commit(table, name, serial_high=int(high) if high is not None else start - 1,
+              after=current.sequence if current else 0)
     return wh.read(table)

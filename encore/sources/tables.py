@@ -3,11 +3,11 @@
 A published table is a folder of immutable versions plus a commit log::
 
     <root>/<table>/_versions/<version>/   Parquet files of one complete load
-    <root>/<table>/_commits/<seq>~<version>~<serial>   empty marker files
+    <root>/<table>/_commits/<seq>         markers: "<version>~<serial>"
 
 A load writes a new version folder first; only when that write has finished
-is a marker created (``createNewFile`` is atomic and fails if the marker
-exists). Readers take the marker with the highest sequence number, so at any
+is its marker moved into place, which fails if another load has taken the same
+sequence number. Readers take the marker with the highest sequence number, so at any
 moment a table shows either its complete previous contents or its complete new
 contents. A load that stops part-way leaves a version folder without a marker,
 which readers never see. ``serial`` carries a key counter across reloads
@@ -23,9 +23,14 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_MARKER = re.compile(r"^(\d{20})~([0-9a-zA-Z_-]+)~(-?\d+)$")
+_MARKER = re.compile(r"^\d{20}$")
+
+
+class CommitConflict(RuntimeError):
+    """Another load was published since this one read the table."""
 
 
 @dataclass(frozen=True)
@@ -65,13 +70,17 @@ class Warehouse:
     # -- reading -------------------------------------------------------------
     def current(self, table: str) -> Version | None:
         """The latest committed version of ``table``, or None."""
-        best = None
-        for name in self._list_names(f"{self.table_path(table)}/_commits"):
-            m = _MARKER.match(name)
-            if m and (best is None or int(m.group(1)) > best.sequence):
-                best = Version(int(m.group(1)), m.group(2), int(m.group(3)),
-                               f"{self.table_path(table)}/_versions/{m.group(2)}")
-        return best
+        commits = f"{self.table_path(table)}/_commits"
+        latest = max(filter(_MARKER.match, self._list_names(commits)), default=None)
+        if latest is None:
+            return None
+        marker, fs = self._fs(f"{commits}/{latest}")
+        stream = fs.open(marker)
+        try:
+            name, serial = stream.readUTF().split("~")
+        finally:
+            stream.close()
+        return Version(int(latest), name, int(serial), f"{self.table_path(table)}/_versions/{name}")
 
     def tables(self) -> list[str]:
         """Names of all tables under the root, in order."""
@@ -104,17 +113,40 @@ class Warehouse:
         path = f"{self.table_path(table)}/_versions/{name}"
         return self.spark.read.option("basePath", path).parquet(path)
 
-    def commit(self, table: str, name: str, serial_high: int = 0) -> Version:
-        """Make version ``name`` the current contents of ``table`` atomically."""
+    def _place_marker(self, commits: str, sequence: int, text: str) -> bool:
+        """Write a marker; False if another load has taken ``sequence``."""
+        draft, fs = self._fs(f"{commits}/_draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.writeUTF(text)
+        stream.close()
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        never_overwrite = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        files = hadoop.FileContext.getFileContext(fs.getUri(), self._conf)
+        try:
+            files.rename(draft, self._Path(f"{commits}/{sequence:020d}"), never_overwrite)
+        except Py4JJavaError as error:
+            fs.delete(draft, False)
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def commit(self, table: str, name: str, serial_high: int = 0, after: int | None = None) -> Version:
+        """Make version ``name`` the current contents of ``table`` atomically.
+
+        With ``after``, the sequence number that the load started from (0: no
+        version), it raises :class:`CommitConflict` if another load came first.
+        """
         commits = f"{self.table_path(table)}/_commits"
         p, fs = self._fs(commits)
         fs.mkdirs(p)
         while True:
             latest = self.current(table)
-            seq = (latest.sequence if latest else 0) + 1
-            marker, _ = self._fs(f"{commits}/{seq:020d}~{name}~{serial_high}")
-            if fs.createNewFile(marker):
-                return Version(seq, name, serial_high, f"{self.table_path(table)}/_versions/{name}")
+            seq = latest.sequence if latest else 0
+            if after is not None and seq != after:
+                raise CommitConflict(f"{table}: version {seq} was published by another load; load it again")
+            if self._place_marker(commits, seq + 1, f"{name}~{serial_high}"):
+                return Version(seq + 1, name, serial_high, f"{self.table_path(table)}/_versions/{name}")
 
     def replace(self, table: str, df: DataFrame, partition_by=None, serial_high: int = 0) -> Version:
         """Replace the contents of ``table`` with ``df`` in one atomic switch."""

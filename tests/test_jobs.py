@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from encore import jobs
 from encore.plans import listener_models
 from encore.sources.inputs import staged_events
+from encore.sources.tables import Warehouse
 
 
 def test_stage_events_job_agrees_with_quarantine_and_counts(spark, small_dir):
@@ -40,6 +41,17 @@ def test_partitioned_publish_prunes_months(spark, small_dir):
     march = published.where((F.col("year") == 2025) & (F.col("month") == 3))
     plan = march._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
+    exact = jobs.songplays_exact(spark, small_dir)
+    assert published.drop("year", "month").exceptAll(exact).isEmpty()
+    name = f"songplays_{Warehouse(spark, jobs.warehouse_root(spark, small_dir, 'partitioned')).current('songplays').name}"
+    registered = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    assert len(registered) == published.select("year", "month").distinct().count()
+
+
+def test_quality_gate_reports_in_load_order(spark, small_dir):
+    rows = jobs.quality_gate(spark, small_dir).collect()
+    assert len(rows) == 13 and list(dict.fromkeys(r["table_name"] for r in rows)) == [
+        "staging_songs", "staging_events", "songplays", "users", "songs", "artists", "time"]
 
 
 def test_jdbc_export_round_trip(spark, small_dir):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from encore import jobs
 from encore.plans import warehouse
-from encore.sources.tables import Warehouse
+from encore.sources.tables import CommitConflict, Warehouse
 
 
 def test_replace_is_atomic_and_versions_are_hidden_until_commit(spark, scratch_dir):
@@ -70,6 +70,31 @@ def test_serial_keys_continue_across_reloads(spark, scratch_dir):
     assert sorted(r["playid"] for r in second.collect()) == [6, 7, 8, 9, 10]
 
 
+def test_of_two_competing_reloads_only_one_is_published(spark, scratch_dir):
+    root = f"{scratch_dir}/competing"
+
+    def build(start):
+        return spark.range(start, start + 3).select(F.col("id").alias("playid"))
+
+    def overtaken(start):
+        warehouse.reload_serial_fact(spark, root, build)
+        return build(start)
+
+    with pytest.raises(CommitConflict):
+        warehouse.reload_serial_fact(spark, root, overtaken)
+    assert Warehouse(spark, root).current("songplays").sequence == 1
+    again = warehouse.reload_serial_fact(spark, root, build)
+    assert sorted(r["playid"] for r in again.collect()) == [4, 5, 6]
+
+
+def test_tables_with_violations_are_held_back(spark, small_dir):
+    violations = jobs.enforce_constraints(spark, small_dir)
+    failed = {r["table_name"] for r in violations.collect()}
+    wh = Warehouse(spark, jobs.warehouse_root(spark, small_dir, "constrained"))
+    assert "users" in failed  # a listener who changes level has two rows
+    assert {t for t in ["songplays", "users", "songs", "artists", "time"] if not wh.exists(t)} == failed
+
+
 def test_create_if_missing_leaves_existing_tables(spark, scratch_dir):
     wh = Warehouse(spark, f"{scratch_dir}/create")
     assert wh.create_if_missing("users", "userid int, level string")
