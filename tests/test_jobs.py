@@ -43,8 +43,8 @@ def test_partitioned_publish_prunes_months(spark, small_dir):
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
     exact = jobs.songplays_exact(spark, small_dir)
     assert published.drop("year", "month").exceptAll(exact).isEmpty()
-    name = f"songplays_{Warehouse(spark, jobs.warehouse_root(spark, small_dir, 'partitioned')).current('songplays').name}"
-    registered = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    version = Warehouse(spark, jobs.warehouse_root(spark, small_dir, "partitioned")).current("songplays")
+    registered = {r[0] for r in spark.sql(f"SHOW PARTITIONS songplays_{version.name}").collect()}
     assert len(registered) == published.select("year", "month").distinct().count()
 
 
@@ -72,10 +72,25 @@ def test_churn_and_upgrade_models_beat_chance_on_held_out_users(spark, data_root
     assert _held_out_auc(listener_models.upgrade_training_set(events)) > 0.6
 
 
+def test_churn_is_learned_from_the_past_only(spark):
+    day = listener_models.DAY_MS
+    rows = [(user, d * day, "NextSong", "free")
+            for user in (1, 2, 3, 4, 5) for d in range(31) if user < 4 or d < 10]
+    # The fourth user cancels early, the fifth at the end; users 1 to 3 stay.
+    rows += [(4, 10 * day, "Cancellation Confirmation", "free"), (5, 29 * day, "Cancellation Confirmation", "free")]
+    events = spark.createDataFrame(rows, "userid int, ts long, page string, level string").withColumns(
+        {"sessionid": F.lit(1), "iteminsession": F.lit(1), "song": F.lit("a"), "artist": F.lit("b")})
+    churn = {r["userid"]: r for r in listener_models.churn_training_set(events).collect()}
+    assert {user: r["label"] for user, r in churn.items()} == {1: 0, 2: 0, 3: 0, 5: 1}
+    assert churn[1]["events"] == 23
+    assert {r["userid"] for r in listener_models.churn_prediction(events).collect()} == {1, 2, 3}
+
+
 def test_recommendations_and_segments_shape(spark, small_dir):
     recs = jobs.song_recommendations(spark, small_dir)
     per_user = recs.groupBy("userid").agg(F.count(F.lit(1)).alias("n"), F.min("rank"), F.max("rank")).collect()
     assert per_user and all(r["n"] == 10 and r["min(rank)"] == 1 and r["max(rank)"] == 10 for r in per_user)
+    assert len(per_user) == jobs.users_latest(spark, small_dir).count()
     segments = jobs.listener_segments(spark, small_dir)
     assert segments.select("segment").distinct().count() == 4
     assert segments.count() == jobs.users_latest(spark, small_dir).count()
