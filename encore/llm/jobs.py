@@ -117,10 +117,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
-def sampled_turn_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled segmentations of every chat turn, for training with subword noise."""
-    return sample_segmentations(read_table(spark, data_dir, "conversations"),
-                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ["conv_id", "turn"])
+def sampled_document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampled segmentations of every document, for training with subword noise."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ["doc_id"])
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.arrow_text import in_small_batches
+
 SAMPLES = 2
 SPACE = "▁"
 # How many word endings a task remembers, and their greatest length.
 MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 200_000, 32
+# Ids after which a task hands on its results.
+IDS_TOGETHER = 200_000
 
 
 class Step(NamedTuple):
@@ -172,23 +176,31 @@ def sample_segmentations(texts: DataFrame, model_path: str, keys: list[str], tex
     """
     with open(model_path, "rb") as file:
         shared = texts.sparkSession.sparkContext.broadcast(file.read())
-    rows = texts.select(*keys, F.xxhash64(*keys, text_col, F.lit(seed)).alias("_seed"),
+    rows = in_small_batches(texts).select(*keys, F.xxhash64(*keys, text_col, F.lit(seed)).alias("_seed"),
                         F.coalesce(text_col, F.lit("")).alias("_text"))
     out = pa.schema([("sample", pa.int32()), ("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()),
                      ("inclusion", pa.float64())])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = SegmentationSampler(shared.value)
-        for whole in batches:
-            for first in range(0, len(whole), 500):
-                batch, source, found = whole.slice(first, 500), [], []
-                for k, (row_seed, text) in enumerate(zip(batch["_seed"].to_pylist(), batch["_text"].to_pylist())):
-                    for n, drawn in enumerate(sampler.sample(text, samples, row_seed), 1):
-                        source.append(k)
-                        found.append((n, *drawn))
-                columns = [pa.array(column, field.type) for column, field in zip(zip(*found), out)]
-                chosen = batch.select(keys).take(pa.array(source))
-                yield pa.RecordBatch.from_arrays([*chosen.columns, *columns], names=[*keys, *out.names])
+
+        def result(batch: pa.RecordBatch, source: list[int], found: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(column, field.type) for column, field in zip(zip(*found), out)]
+            chosen = batch.select(keys).take(pa.array(source))
+            return pa.RecordBatch.from_arrays([*chosen.columns, *columns], names=[*keys, *out.names])
+
+        for batch in batches:
+            source, found, size = [], [], 0
+            for k, (row_seed, text) in enumerate(zip(batch["_seed"], batch["_text"])):
+                for n, drawn in enumerate(sampler.sample(text.as_py(), samples, row_seed.as_py()), 1):
+                    source.append(k)
+                    found.append((n, *drawn))
+                    size += len(drawn[0])
+                if size >= IDS_TOGETHER:
+                    yield result(batch, source, found)
+                    source, found, size = [], [], 0
+            if found:
+                yield result(batch, source, found)
 
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.select(*keys).schema)
     return rows.mapInArrow(sample, f"{kinds}, sample int, ids array<int>, log_probability double, inclusion double")
