@@ -21,7 +21,7 @@ from encore.llm.personal_data import KINDS, find_personal_data, train_personal_d
 from encore.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from encore.llm.quality_rules import apply_quality_rules
 from encore.llm.repeated_text import find_repeated_text, without_spans
-from encore.llm.sampled_segmentation import sample_segmentations
+from encore.llm.sampled_segmentation import decode_ids, sample_segmentations
 from encore.sources.inputs import read_table
 
 # A document scoring at least this much counts as good.
@@ -118,9 +118,17 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
 
 def sampled_document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled segmentations of every document, for training with subword noise."""
-    return sample_segmentations(read_table(spark, data_dir, "documents"),
-                                os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ["doc_id"])
+    """Sampled segmentations of every document, for training with subword noise.
+
+    Each is decoded again: ``restored`` tells whether that gave the document's
+    text, and ``decoded_sha256`` is the digest of what it gave.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = read_table(spark, data_dir, "documents").withColumn("sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    decoded = decode_ids(sample_segmentations(documents, model, ["doc_id", "sha256"]), model)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).select(
+        "doc_id", "sample", "ids", "log_probability", "inclusion", "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("sha256")).alias("restored"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

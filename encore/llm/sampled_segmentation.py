@@ -9,14 +9,19 @@ one at each step are the sets that remain, and their values follow a Gumbel
 distribution cut off at the value of the opened set. The next value after the
 last sample gives each one's chance of being included.
 
-Pieces never reach across a space, and what can follow within a word depends on
-its remaining characters only. So words share the lattice of equal endings,
-which is built once and remembered. Random numbers depend on the row only.
+A piece may hold spaces before a word or a run of spaces, but none reaches from
+a word's characters to a space after them. So a text is split there into words
+with the spaces before them. What can follow within such a word depends on its
+remaining characters only, so words share the lattice of equal endings, which
+is built once and remembered. Random numbers depend on the row only.
+
+Ids are read back as text by :func:`decode_ids`.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from bisect import bisect
 from collections.abc import Iterator
 from itertools import accumulate, chain, islice
@@ -33,6 +38,8 @@ from encore.llm.arrow_text import in_small_batches
 
 SAMPLES = 2
 SPACE = "▁"
+# A word with the spaces before it, or the spaces at the end of a text.
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 # How many word endings a task remembers, and their greatest length.
 MAX_REMEMBERED, MAX_REMEMBERED_LENGTH = 200_000, 32
 # Ids after which a task hands on its results.
@@ -120,7 +127,7 @@ class SegmentationSampler:
         In order of their perturbed values. A text with fewer segmentations
         returns all of them, each with inclusion chance 1.
         """
-        words = [SPACE + word for word in text.replace(" ", SPACE).split(SPACE)] if text else []
+        words = _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
         lattices = [self._lattice(word) for word in words]
         random = np.random.default_rng(seed % 2**64)
         # Sets of paths: minus largest value, tie-breaker, a path, the step where they leave it, pieces barred there.
@@ -204,3 +211,35 @@ def sample_segmentations(texts: DataFrame, model_path: str, keys: list[str], tex
 
     kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in texts.select(*keys).schema)
     return rows.mapInArrow(sample, f"{kinds}, sample int, ids array<int>, log_probability double, inclusion double")
+
+
+def _bytes_of_ids(model: bytes) -> list[bytes]:
+    """The bytes that each id of a vocabulary stands for; none for control pieces."""
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [b"" if pieces.is_control(k) else bytes([int(pieces.id_to_piece(k)[3:5], 16)]) if pieces.is_byte(k)
+            else " \u2047 ".encode() if pieces.is_unknown(k) else pieces.id_to_piece(k).replace(SPACE, " ").encode()
+            for k in range(pieces.get_piece_size())]
+
+
+def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "ids", decoded_col: str = "decoded") -> DataFrame:
+    """Append the text that each row's ids spell.
+
+    The space that encoding puts before a text is taken off. Bytes that are no
+    valid UTF-8 become U+FFFD; NULL gives NULL. The character U+2581 stands
+    for a space in the vocabulary, so it reads back as one. All other columns
+    pass through; an existing ``decoded_col`` is replaced.
+    """
+    with open(model_path, "rb") as file:
+        shared = rows.sparkSession.sparkContext.broadcast(_bytes_of_ids(file.read()))
+    rows = in_small_batches(rows).drop(decoded_col)
+    place = rows.columns.index(ids_col)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = shared.value
+        for batch in batches:
+            texts = [None if ids is None else b"".join(map(spelled.__getitem__, ids)).decode("utf-8", "replace")
+                     .removeprefix(" ") for ids in (x.as_py() for x in batch.column(place))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                             names=[*batch.schema.names, decoded_col])
+
+    return rows.mapInArrow(decode, rows.withColumn(decoded_col, F.lit(None).cast("string")).schema)
