@@ -1,20 +1,24 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 Fixed rules find the well-formed cases. A character tagger (bidirectional LSTM
-with a conditional random field) is trained on the spans these rules label in
-a sample of the corpus and adds spans written in ways the rules don't cover.
-It reads overlapping windows around digits and ``@``, without which none of
-the kinds can be written; each character takes its tag from the window in
-which it lies deepest, so spans don't depend on where windows begin.
+with a conditional random field) adds spans written in ways the rules don't
+cover, such as ``name (at) host dot com`` and phone numbers without a country
+code. It is trained on a sample of the corpus in which the rules label spans,
+and on the same texts with these spans rewritten in such ways. It reads
+overlapping windows around digits, ``@`` and a spelled-out "at" before a host;
+each character takes its tag from the window in which it lies deepest, so spans
+don't depend on where windows begin.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +36,18 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TRIGGER = re.compile(r"[0-9@]")
+# "@" and "." in words, and a host after such an "at".
+_AT, _DOT = r"(?:\s?[(\[{]\s?at\s?[)\]}]\s?|\s+at\s+)", r"(?:\s?[(\[{]\s?dot\s?[)\]}]\s?|\s+dot\s+)"
+_TRIGGER = re.compile(rf"[0-9@]|{_AT}[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+", re.I)
+_NAME, _HOST = rf"[a-z0-9._%+-]+(?:{_DOT}[a-z0-9_%+-]+)*", rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+"
+_SPELLED_EMAIL = re.compile(rf"{_NAME}(?:@|{_AT}){_HOST}", re.I)
+_NATIONAL_PHONE = re.compile(r"(?<![\w.+-])(?:\([0-9]{2,5}\) ?|0[0-9]{2,4}[ /-])[0-9]{2,8}(?:[ -][0-9]{2,8}){0,3}(?![\w-])")
+_SPELLED_SIGN = re.compile(r"\b(?:at|dot)\b", re.I)
+_DATE = re.compile(r"(?<![0-9])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9])")
+# How the training texts write "@" and "." of addresses, and what stands around and after an area code.
+_EMAIL_STYLES = ((" (at) ", " dot "), (" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), ("(at)", "(dot)"),
+                 (" AT ", " DOT "), (" [at] ", "."))
+_PHONE_STYLES = (("(", ") ", "-"), ("", "-", "-"), ("", " ", " "), ("", "/", ""), ("", " ", ""), ("", "", ""))
 _LETTERS_OF_SPAN = re.compile(r"[^\W_]")
 
 Span = tuple[str, int, int]
@@ -75,13 +90,55 @@ def rule_spans(text: str) -> tuple[list[Span], list[Span]]:
     return found, failed
 
 
+def _is_spelled_email(written: str) -> bool:
+    """Whether this is an address with "at" in words; a bare "at" needs a "dot" in words too."""
+    return bool(_SPELLED_EMAIL.fullmatch(written)) and bool(re.search(r"[(\[{]\s?at\b|\sdot\s|dot\s?[)\]}]", written, re.I))
+
+
+def _training_spans(text: str) -> list[Span]:
+    """What the rules accept, and what is clearly an address or a phone number in another form."""
+    found = rule_spans(text)[0]
+    others = [("email", *x.span()) for x in _SPELLED_EMAIL.finditer(text) if _is_spelled_email(x.group())]
+    others += [("phone", *x.span()) for x in _NATIONAL_PHONE.finditer(text) if 8 <= sum(map(str.isdigit, x.group())) <= 15]
+    return found + [x for x in others if not any(x[1] < b and a < x[2] for _, a, b in found)]
+
+
+def _rewritten(text: str) -> tuple[str, list[Span]]:
+    """``text`` with its addresses and phone numbers in forms the rules don't cover, and all spans in it."""
+    out, made, end, size = [], [], 0, 0
+    for kind, start, stop in sorted(_training_spans(text), key=lambda x: x[1]):
+        if start < end:
+            continue
+        written = text[start:stop]
+        style = crc32(written.encode("utf-8", "replace")) + start
+        if kind == "email":
+            at, dot = _EMAIL_STYLES[style % len(_EMAIL_STYLES)]
+            name, _, host = written.partition("@")
+            written = name + at + host.replace(".", dot) if host else written
+        elif kind == "phone" and len(groups := re.findall("[0-9]+", written)) > 2 and written[0] == "+":
+            before, after, between = _PHONE_STYLES[style % len(_PHONE_STYLES)]
+            area = groups[1] if groups[1][0] == "0" or style % 2 else f"0{groups[1]}"
+            national = before + area + after + between.join(groups[2:])
+            written = national if sum(map(str.isdigit, national)) >= 8 else written
+        out += [text[end:start], written]
+        size += start - end
+        made.append((kind, size, size + len(written)))
+        size, end = size + len(written), stop
+    return "".join([*out, text[end:]]), made
+
+
 def _codes(text: str) -> np.ndarray:
-    """Small integers for characters: one per ASCII sign, digits and letters by class."""
+    """Small integers for characters: one per ASCII sign, digits and letters by class.
+
+    The words "at" and "dot" have codes of their own.
+    """
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(points < 128, points, 127).astype(np.int64)
     codes[(codes >= 48) & (codes <= 57)] = 48
     codes[(codes >= 65) & (codes <= 90)] = 65
     codes[(codes >= 97) & (codes <= 122)] = 97
+    for match in _SPELLED_SIGN.finditer(text):
+        codes[match.start():match.end()] = match.end() - match.start() - 1
     return codes
 
 
@@ -89,10 +146,11 @@ def _window_starts(text: str) -> list[int]:
     """Starts of windows such that each trigger lies at least a quarter inside one."""
     starts: list[int] = []
     for match in _TRIGGER.finditer(text):
-        block = max(0, match.start() - STRIDE // 2) // STRIDE
-        for start in ((block - 1) * STRIDE, block * STRIDE):
-            if start >= 0 and (not starts or start > starts[-1]):
-                starts.append(start)
+        for place in (*range(match.start(), match.end() - 1, STRIDE), match.end() - 1):
+            block = max(0, place - STRIDE // 2) // STRIDE
+            for start in ((block - 1) * STRIDE, block * STRIDE):
+                if start >= 0 and (not starts or start > starts[-1]):
+                    starts.append(start)
     return starts
 
 
@@ -121,7 +179,7 @@ def _spans_of_tags(tags: np.ndarray, begin: int) -> Iterator[Span]:
 
 
 def train_personal_data_tagger(docs: DataFrame, text_col: str = "text", seed: int = 1) -> CharacterTagger | None:
-    """Train the tagger on spans the rules label in a sample of ``docs``.
+    """Train the tagger on the spans in a sample of ``docs``, as written and rewritten.
 
     The sample holds about ``MAX_TRAINING_DOCUMENTS`` documents chosen by a
     hash of their text. Returns None if it has no span at all.
@@ -135,9 +193,10 @@ def train_personal_data_tagger(docs: DataFrame, text_col: str = "text", seed: in
         for batch in batches:
             rows = []
             for text in batch.column(0).to_pylist():
-                starts = _window_starts(text or "")
-                if starts:
-                    codes, tags = _codes(text), _tags(rule_spans(text)[0], len(text))
+                text = text or ""
+                for version, spans in ((text, _training_spans(text)), _rewritten(text)):
+                    starts = _window_starts(version)
+                    codes, tags = _codes(version), _tags(spans, len(version))
                     rows += [(_window(codes, x).astype(np.uint8).tobytes(), _window(tags, x).astype(np.uint8).tobytes())
                              for x in starts]
             yield pa.record_batch({"codes": pa.array([x for x, _ in rows], pa.binary()),
@@ -149,7 +208,7 @@ def train_personal_data_tagger(docs: DataFrame, text_col: str = "text", seed: in
                    for k in ("codes", "tags"))
     if not tags.any():
         return None
-    return CharacterTagger(128, 1 + 2 * len(KINDS), seed=seed).fit(codes, tags)
+    return CharacterTagger(128, 1 + 2 * len(KINDS), seed=seed).fit(codes, tags, steps=400)
 
 
 def _tagged_spans(tagger: CharacterTagger, texts: list[str]) -> list[list[Span]]:
@@ -177,6 +236,21 @@ def _tagged_spans(tagger: CharacterTagger, texts: list[str]) -> list[list[Span]]
     return found
 
 
+def _whole(text: str, span: Span) -> Span:
+    """A tagged span with the bounds of the spelled-out address or the digits that it cuts."""
+    kind, start, end = span
+    if kind == "email":
+        for match in _SPELLED_EMAIL.finditer(text, max(0, start - WINDOW), end + WINDOW):
+            if match.start() < end and start < match.end() and _is_spelled_email(match.group()):
+                return kind, *match.span()
+    elif kind == "phone":
+        while start and text[start - 1].isdigit():
+            start -= 1
+        while text[end:end + 1].isdigit():
+            end += 1
+    return kind, start, end
+
+
 def _credible(text: str, span: Span) -> bool:
     """Whether a tagged span is whole: not cut from a word, with enough signs for its kind."""
     kind, start, end = span
@@ -184,8 +258,11 @@ def _credible(text: str, span: Span) -> bool:
         return False
     written = text[start:end]
     digits = sum(x.isdigit() for x in written)
-    return {"email": "@" in written[1:-1], "ip": digits >= 4 and written.count(".") == 3,
-            "card": 16 <= digits <= 19, "phone": 8 <= digits <= 15}[kind]
+    return {"email": "@" in written[1:-1] or _is_spelled_email(written), "ip": digits >= 4 and written.count(".") == 3,
+            "card": 16 <= digits <= 19,
+            # A bare number could count anything.
+            "phone": 8 <= digits <= 15 and not _DATE.search(written) and (written[0] in "+(0" or not written.isdigit()),
+            }[kind]
 
 
 def find_personal_data(docs: DataFrame, tagger: CharacterTagger | None, text_col: str = "text") -> DataFrame:
@@ -209,13 +286,15 @@ def find_personal_data(docs: DataFrame, tagger: CharacterTagger | None, text_col
             for first, data, offsets in text_slices(batch.column(place)):
                 rows = batch.slice(first, len(offsets) - 1)
                 trigger = np.concatenate(([0], np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))))
-                asked = np.flatnonzero(trigger[offsets[1:]] > trigger[offsets[:-1]])
+                spelled = pc.match_substring_regex(rows.column(place), r"\bat\b", ignore_case=True).fill_null(False)
+                asked = np.flatnonzero((trigger[offsets[1:]] > trigger[offsets[:-1]])
+                                       | spelled.to_numpy(zero_copy_only=False))
                 texts = [x.as_py() for x in rows.column(place).take(pa.array(asked))]
                 ruled = [rule_spans(text) for text in texts]
                 tagged = _tagged_spans(shared.value, texts) if shared.value else [[] for _ in texts]
                 base, spans = [[] for _ in range(len(rows))], [[] for _ in range(len(rows))]
                 for k, text, (good, bad), more in zip(asked, texts, ruled, tagged):
-                    new = [x for x in more if _credible(text, x)
+                    new = [x for x in dict.fromkeys(_whole(text, x) for x in more) if _credible(text, x)
                            and not any(x[1] < b and a < x[2] for _, a, b in good)
                            and not any(x[1] < b and a < x[2] for kind, a, b in bad if kind == x[0])]
                     base[k], spans[k] = order(good), order(good + new)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import SequencePacker
-from encore.llm.personal_data import find_personal_data, redact_personal_data, rule_spans
+from encore.llm.personal_data import find_personal_data, redact_personal_data, rule_spans, train_personal_data_tagger
 from encore.llm.quality_classifier import score_quality, train_quality_model
 from encore.llm.quality_rules import apply_quality_rules
 from encore.llm.repeated_text import find_repeated_text, without_spans
@@ -149,6 +149,21 @@ def test_personal_data_rules_and_redaction(spark):
     assert redact_personal_data(text, rows[0].spans).startswith("é <email>, <ip> or 10.0.0.256; <card> not 4111")
 
 
+def test_tagger_finds_forms_without_a_rule(spark):
+    # Invented names, hosts and numbers.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 8)))
+    prose = lambda: " ".join(word() for _ in range(rng.randint(4, 12)))
+    rows = [(f"{prose()} {word()}.{word()}@{word()}.com {prose()} {rng.randint(1, 99999)} {prose()} "
+             f"+{rng.randint(1, 99)} ({rng.randint(100, 999)}) 555-{rng.randint(1000, 9999)} {prose()}",) for _ in range(600)]
+    tagger = train_personal_data_tagger(spark.createDataFrame(rows, "text string"))
+    texts = ["please write to anna (at) example dot com about it", "the office has (030) 555-1234 as its number",
+             "we met at home and the dot was red"]
+    found = find_personal_data(spark.createDataFrame([(x,) for x in texts], "text string"), tagger).collect()
+    got = {r.text: [(x.kind, r.text[x.start:x.stop]) for x in r.spans] for r in found}
+    assert [got[x] for x in texts] == [[("email", "anna (at) example dot com")], [("phone", "(030) 555-1234")], []]
+
+
 def test_packer_places_every_token_once():
     rng = np.random.default_rng(1)
     packer, docs = SequencePacker(64, 7), [np.arange(rng.integers(1, 200), dtype="<u4") for _ in range(300)]
