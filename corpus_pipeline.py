@@ -28,10 +28,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of similar ones."""
-    groups = link_similar_documents(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, that of the smallest id, of each group of similar ones.
+
+    Ids may repeat or be missing, so the rows are numbered first.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = link_similar_documents(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    kept = (rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import SequencePacker
 from encore.llm.personal_data import find_personal_data, redact_personal_data, rule_spans, train_personal_data_tagger
@@ -164,6 +165,13 @@ def test_tagger_finds_forms_without_a_rule(spark):
     assert [got[x] for x in texts] == [[("email", "anna (at) example dot com")], [("phone", "(030) 555-1234")], []]
 
 
+def test_one_row_stays_of_each_group(spark):
+    text = "one text of more than five words that is here several times"
+    rows = [(1, text), (1, text), (None, text), (2, text), (2, "another text with the id of a copy"), (None, "alone without an id")]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[4:]], key=str)
+
+
 def test_packer_places_every_token_once():
     rng = np.random.default_rng(1)
     packer, docs = SequencePacker(64, 7), [np.arange(rng.integers(1, 200), dtype="<u4") for _ in range(300)]
