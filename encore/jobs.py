@@ -257,8 +257,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     turns a failed check into an error naming the first failure.
     """
     tables = _default_tables(spark, data_dir)
-    order = sorted(wh_plans.WAREHOUSE_TABLES, key=lambda t: t != "staging_songs")
-    rules = [quality.TableRules(t, tables[t], wh_plans.NOT_NULL.get(t, [])) for t in order]
+    rules = [quality.TableRules(t, tables[t], wh_plans.NOT_NULL.get(t, [])) for t in wh_plans.WAREHOUSE_TABLES]
     report = quality.check_tables(rules, with_unique=False)
     rows = report.collect()
     failure = quality.first_failure(rows)
@@ -327,11 +326,62 @@ def rerun_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     except _Interrupted:
         log.info("refresh interrupted after writing songplays; rerunning")
     wh_plans.refresh_warehouse(spark, lines, files, root, "exact", raise_on_failure=False)
-    wh = Warehouse(spark, root)
-    if not wh.exists("songplays"):
-        raise quality.QualityCheckError("songplays failed its checks and was not published")
-    return wh.read("songplays")
+    return Warehouse(spark, root).read("songplays")
+
+
+def _new_warehouse(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """A root folder and a database name that no earlier run has used."""
+    run = uuid.uuid4().hex[:12]
+    return f"{warehouse_root(spark, data_dir, name)}/{run}", f"encore_{run}"
+
+
+def initialize_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a new default warehouse and load it for the first time.
+
+    The seven tables exist, typed and empty, before the first load. Returns for
+    each whether its checks let the load in, and the rows that it now holds.
+    """
+    root, database = _new_warehouse(spark, data_dir, "initial")
+    return _initialize(spark, data_dir, root, database)
+
+
+def _initialize(spark, data_dir, root, database):
+    wh = Warehouse(spark, root, database)
+    wh_plans.create_tables(wh, wh_plans.EXACT)
+    report = wh_plans.refresh_warehouse(spark, log_lines(spark, data_dir), song_files(spark, data_dir), root,
+                                        raise_on_failure=False, database=database)
+    loaded = report.groupBy("table_name").agg(F.bool_and("passed").alias("loaded"))
+    rows = quality.row_counts({t: spark.table(f"{database}.{t}") for t in wh_plans.WAREHOUSE_TABLES})
+    return loaded.join(rows, "table_name").select("table_name", "loaded", F.col("rows").alias("row_count"))
+
+
+def refresh_load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the default warehouse and account for all of its raw input: files and
+    records found, parsed, loaded and rejected, and the rows built per table."""
+    refresh_warehouse_exact(spark, data_dir)
+    return Warehouse(spark, warehouse_root(spark, data_dir, "refresh-exact")).read("load_totals")
+
 
+# Days of log files that the first of the three hourly runs finds.
+FIRST_RUN_DAYS = 15
+
+
+def refresh_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hourly refreshes of a new warehouse that read only files new to them.
+
+    The first finds the log files of the earliest days and one part of the
+    catalogue, the second all files, and the third nothing new. Returns per run and
+    table the files read and the rows then published.
+    """
+    root, database = _new_warehouse(spark, data_dir, "hourly")
+    lines, files = log_lines(spark, data_dir), song_files(spark, data_dir)
+    day = F.substring("log_file", 1, 10)
+    days = lines.select(day.alias("day")).distinct().orderBy("day").limit(FIRST_RUN_DAYS)
+    arrived = [(lines.join(days, day == days["day"], "left_semi"), files.where(F.col("path").startswith("A/A/"))),
+               (lines, files), (lines, files)]
+    runs = [wh_plans.refresh_new_files(spark, *found, root, raise_on_failure=False, database=database)
+            .select(F.lit(run).alias("run"), "*") for run, found in enumerate(arrived, start=1)]
+    return runs[0].unionByName(runs[1]).unionByName(runs[2])
 
 
 # -- reports over the default fact --------------------------------------------
@@ -464,22 +514,16 @@ def songplays_tolerant_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_songplays_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the default fact partitioned by year and month of start time.
 
-    Rows without a start time land in the NULL partition. The table is
-    replaced atomically. Each version is a catalogue table with its
-    partitions registered, and view ``songplays_partitioned`` shows the latest;
-    a filter on year or month reads only those partitions.
+    Rows without a start time land in the NULL partition. The table has one lasting
+    name in the catalogue, which switches to the new version, partitions registered,
+    in one step; a filter on year or month reads only those partitions.
     """
     fact = facts.songplays_exact(*_inputs(spark, data_dir))
     dated = fact.select("*", F.year("start_time").alias("year"), F.month("start_time").alias("month"))
-    wh = Warehouse(spark, warehouse_root(spark, data_dir, "partitioned"))
-    version = wh.replace("songplays", dated, partition_by=["year", "month"])
-    name, location = f"songplays_{version.name}", version.path.replace("'", "\\'")
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in dated.schema)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    published = spark.table(name)
-    published.createOrReplaceTempView("songplays_partitioned")
-    return published
+    root = warehouse_root(spark, data_dir, "partitioned")
+    database = f"encore_{root.rsplit('-', 1)[-1]}"
+    Warehouse(spark, root, database).replace("songplays", dated, partition_by=["year", "month"])
+    return spark.table(f"{database}.songplays")
 
 
 def export_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -507,6 +551,25 @@ def export_warehouse_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, published_rows bigint, exported_rows bigint")
 
 
+def export_published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a newly set up warehouse, as published, to a relational database.
+
+    All seven tables are copied, and copied again over the first copy. The target is
+    an embedded Derby database that only this process sees. Returns the play fact as
+    the database holds it.
+    """
+    from encore.session import scratch_path
+    from encore.sources.jdbc import export_published, read_jdbc
+    root, database = _new_warehouse(spark, data_dir, "exported")
+    _initialize(spark, data_dir, root, database)
+    url = f"jdbc:derby:{scratch_path(spark, 'derby')}/warehouse;create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    wh = Warehouse(spark, root)
+    for _ in range(2):
+        export_published(wh, wh_plans.WAREHOUSE_TABLES, url, driver, only_changed=False)
+    return read_jdbc(spark, url, "songplays", driver)
+
+
 # -- incremental loads ------------------------------------------------------------
 
 def incremental_fact_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

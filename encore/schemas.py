@@ -65,5 +65,15 @@ ARTIST_COLUMNS = ["artistid", "name", "location", "lattitude", "longitude"]
 TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 
 # The seven warehouse tables in load and check order.
-WAREHOUSE_TABLES = ["staging_events", "staging_songs", "songplays", "users", "songs",
+WAREHOUSE_TABLES = ["staging_songs", "staging_events", "songplays", "users", "songs",
                     "artists", "time"]
+
+# Columns and types of the derived tables (the tolerant fact has a bigint playid).
+DERIVED_SCHEMAS = {
+    "songplays": "playid string, start_time timestamp_ntz, userid int, level string, songid string, "
+                 "artistid string, sessionid int, location string, user_agent string",
+    "users": "userid int, first_name string, last_name string, gender string, level string",
+    "songs": "songid string, title string, artistid string, year int, duration decimal(18,0)",
+    "artists": "artistid string, name string, location string, lattitude decimal(18,0), longitude decimal(18,0)",
+    "time": "start_time timestamp_ntz, hour int, day int, week int, month int, year int, weekday int",
+}

@@ -3,7 +3,7 @@
 A published table is a folder of immutable versions plus a commit log::
 
     <root>/<table>/_versions/<version>/   Parquet files of one complete load
-    <root>/<table>/_commits/<seq>         markers: "<version>~<serial>"
+    <root>/<table>/_commits/<seq>         markers: "<version>[+<version>...]~<serial>"
 
 A load writes a new version folder first; only when that write has finished
 is its marker moved into place, which fails if another load has taken the same
@@ -11,7 +11,13 @@ sequence number. Readers take the marker with the highest sequence number, so at
 moment a table shows either its complete previous contents or its complete new
 contents. A load that stops part-way leaves a version folder without a marker,
 which readers never see. ``serial`` carries a key counter across reloads
-(see :func:`encore.operators.numbering.serial_key`).
+(see :func:`encore.operators.numbering.serial_key`). A marker that names several
+versions shows their rows together, so that an append writes new rows only.
+
+With a ``database``, every table also has a lasting name in the session's
+catalogue, ``<database>.<table>``, which any session can read. The name is a view
+of the current version; one catalogue call switches it, with its columns and
+registered partitions.
 
 All file-system calls go through Hadoop's ``FileSystem`` API, so the same code
 works on local disk, HDFS and object stores.
@@ -28,6 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = re.compile(r"^\d{20}$")
 
+# An append that would make a table of more versions than this merges them.
+MAX_APPENDED = 50
+
 
 class CommitConflict(RuntimeError):
     """Another load was published since this one read the table."""
@@ -40,15 +49,23 @@ class Version:
     sequence: int
     name: str
     serial_high: int
-    path: str
+    paths: tuple[str, ...]
+
+    @property
+    def path(self) -> str:
+        """The folder of a table that was loaded in one piece."""
+        return self.paths[0]
 
 
 class Warehouse:
-    """A set of published tables under one root folder."""
+    """A set of published tables under one root folder, named in ``database`` if given."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -67,6 +84,10 @@ class Warehouse:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _version(self, table: str, sequence: int, name: str, serial_high: int) -> Version:
+        folder = f"{self.table_path(table)}/_versions"
+        return Version(sequence, name, serial_high, tuple(f"{folder}/{part}" for part in name.split("+")))
+
     # -- reading -------------------------------------------------------------
     def current(self, table: str) -> Version | None:
         """The latest committed version of ``table``, or None."""
@@ -80,7 +101,7 @@ class Warehouse:
             name, serial = stream.readUTF().split("~")
         finally:
             stream.close()
-        return Version(int(latest), name, int(serial), f"{self.table_path(table)}/_versions/{name}")
+        return self._version(table, int(latest), name, int(serial))
 
     def tables(self) -> list[str]:
         """Names of all tables under the root, in order."""
@@ -94,10 +115,10 @@ class Warehouse:
         version = self.current(table)
         if version is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        reader = self.spark.read.option("basePath", version.path)
+        reader = self.spark.read if len(version.paths) > 1 else self.spark.read.option("basePath", version.path)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(version.path)
+        return reader.parquet(*version.paths)
 
     # -- writing -------------------------------------------------------------
     def write_version(self, table: str, df: DataFrame, partition_by=None) -> str:
@@ -131,7 +152,8 @@ class Warehouse:
             raise
         return True
 
-    def commit(self, table: str, name: str, serial_high: int = 0, after: int | None = None) -> Version:
+    def commit(self, table: str, name: str, serial_high: int = 0, after: int | None = None,
+               partition_by=None, schema=None) -> Version:
         """Make version ``name`` the current contents of ``table`` atomically.
 
         With ``after``, the sequence number that the load started from (0: no
@@ -146,19 +168,62 @@ class Warehouse:
             if after is not None and seq != after:
                 raise CommitConflict(f"{table}: version {seq} was published by another load; load it again")
             if self._place_marker(commits, seq + 1, f"{name}~{serial_high}"):
-                return Version(seq + 1, name, serial_high, f"{self.table_path(table)}/_versions/{name}")
+                version = self._version(table, seq + 1, name, serial_high)
+                if self.database:
+                    self._switch_name(table, version, partition_by, schema or self.read(table).schema)
+                return version
+
+    def _switch_name(self, table: str, version: Version, partition_by, schema) -> None:
+        """Let ``<database>.<table>`` show ``version``.
+
+        Each version is a catalogue table of its own behind the view. The one
+        before the last is dropped from the catalogue, not from storage, so a
+        query that has just looked up the view still finds its table.
+        """
+        def behind(sequence: int) -> str:
+            return f"`{self.database}`.`{table}_v{sequence}`"
+
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        location = version.path.replace("\\", "\\\\").replace("'", "\\'")
+        now = behind(version.sequence)
+        self.spark.sql(f"DROP TABLE IF EXISTS {now}")
+        self.spark.sql(f"CREATE TABLE {now} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {now} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{table}` AS SELECT * FROM {now}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {behind(version.sequence - 2)}")
 
     def replace(self, table: str, df: DataFrame, partition_by=None, serial_high: int = 0) -> Version:
         """Replace the contents of ``table`` with ``df`` in one atomic switch."""
         name = self.write_version(table, df, partition_by)
-        return self.commit(table, name, serial_high)
+        return self.commit(table, name, serial_high, partition_by=partition_by, schema=df.schema)
+
+    def append(self, table: str, df: DataFrame) -> Version:
+        """Add the rows of ``df`` to ``table`` in one atomic step, without writing
+        the earlier ones again (but for a merge after many appends).
+
+        Raises :class:`CommitConflict` if another load is published meanwhile.
+        Appended tables have no catalogue name.
+        """
+        current = self.current(table)
+        if current and len(current.paths) >= MAX_APPENDED:
+            name = self.write_version(table, self.read(table).unionByName(df))
+        else:
+            name = self.write_version(table, df)
+            name = f"{current.name}+{name}" if current else name
+        return self.commit(table, name, current.serial_high if current else 0, after=current.sequence if current else 0)
 
     def create_if_missing(self, table: str, schema) -> bool:
         """Publish an empty table with ``schema`` unless ``table`` already has
         contents; existing tables are left alone. Returns True if created."""
         if self.exists(table):
             return False
-        self.replace(table, self.spark.createDataFrame([], schema))
+        name = self.write_version(table, self.spark.createDataFrame([], schema))
+        try:
+            self.commit(table, name, after=0)
+        except CommitConflict:  # another session has just created or loaded it
+            return False
         return True
 
     def register_views(self, tables) -> None:

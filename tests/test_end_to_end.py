@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 import pytest
 
@@ -52,3 +53,18 @@ def test_refresh_and_rerun(spark, scratch_dir, variant):
     assert wh.read("songs").count() == 1
     assert main(args) == 0
     assert sorted(tuple(r) for r in wh.read("songplays").collect()) == fact
+
+
+def test_hourly_refresh_opens_new_files_only(spark, scratch_dir):
+    logs, songs = write_inputs(scratch_dir)
+    root = f"{scratch_dir}/warehouse"
+    args = ["refresh", "--logs", logs, "--songs", songs, "--root", root, "--new-files"]
+    assert main(args) == 0
+    wh = Warehouse(spark, root)
+    first = wh.read("songplays").count()
+    with open(f"{logs}/2018-11-01-events.json", "a") as fh:   # read already, so it isn't opened again
+        fh.write("{broken\n")
+    shutil.copy(f"{logs}/2018-11-02-events.json", f"{logs}/2018-11-03-events.json")
+    assert main(args) == 0
+    assert wh.read("songplays").count() == first + 3
+    assert wh.read("staging_events_rejected").count() == 2

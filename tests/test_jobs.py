@@ -43,8 +43,9 @@ def test_partitioned_publish_prunes_months(spark, small_dir):
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
     exact = jobs.songplays_exact(spark, small_dir)
     assert published.drop("year", "month").exceptAll(exact).isEmpty()
-    version = Warehouse(spark, jobs.warehouse_root(spark, small_dir, "partitioned")).current("songplays")
-    registered = {r[0] for r in spark.sql(f"SHOW PARTITIONS songplays_{version.name}").collect()}
+    root = jobs.warehouse_root(spark, small_dir, "partitioned")
+    version, database = Warehouse(spark, root).current("songplays"), f"encore_{root.rsplit('-', 1)[-1]}"
+    registered = {r[0] for r in spark.sql(f"SHOW PARTITIONS {database}.songplays_v{version.sequence}").collect()}
     assert len(registered) == published.select("year", "month").distinct().count()
 
 

@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore import jobs
+from encore.operators.quality import QualityCheckError
 from encore.plans import warehouse
+from encore.sources import tables
+from encore.sources.jdbc import export_published, read_jdbc
 from encore.sources.tables import CommitConflict, Warehouse
 
 
@@ -23,16 +26,112 @@ def test_refresh_publishes_passing_tables_and_keeps_the_rest(spark, small_dir, s
     lines, files = jobs.log_lines(spark, small_dir), jobs.song_files(spark, small_dir)
     report = warehouse.refresh_warehouse(spark, lines, files, root, "exact", raise_on_failure=False)
     rows = report.collect()
-    assert [r["table_name"] for r in rows][:2] == ["staging_events", "staging_songs"]
-    failed = {r["table_name"] for r in rows if not r["passed"]}
+    assert list(dict.fromkeys(r["table_name"] for r in rows)) == [
+        "staging_songs", "staging_events", "songplays", "users", "songs", "artists", "time"]
+    failed = [r["table_name"] for r in rows if not r["passed"]]
+    assert failed == ["artists"]  # one artist id has two spellings
     wh = Warehouse(spark, root)
-    for table in ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]:
-        assert wh.exists(table) == (table not in failed)
-    with pytest.raises(Exception, match="failed"):
-        if failed:
-            warehouse.refresh_warehouse(spark, lines, files, root, "exact")
-        else:
-            raise RuntimeError("nothing failed")
+    observed = {r["table_name"]: r["observed"] for r in rows if r["check_name"] == "not_empty"}
+    for table, built in observed.items():
+        assert wh.read(table).count() == (0 if table in failed else built)
+    with pytest.raises(QualityCheckError, match="unique_key failed on artists.artistid"):
+        warehouse.refresh_warehouse(spark, lines, files, root, "exact")
+
+
+def test_refresh_accounts_for_all_input(spark, small_dir, scratch_dir):
+    root = f"{scratch_dir}/totals"
+    lines, files = jobs.log_lines(spark, small_dir), jobs.song_files(spark, small_dir)
+    unreadable = spark.createDataFrame([("A/A/A/TR0.json", None)], files.schema)
+    warehouse.refresh_warehouse(spark, lines, files.unionByName(unreadable), root, raise_on_failure=False)
+    wh = Warehouse(spark, root)
+    totals = {(r["table_name"], r["measure"]): r["total"] for r in wh.read("load_totals").collect()}
+    assert len(totals) == 18
+    for table in ["staging_songs", "staging_events"]:
+        assert totals[table, "loaded"] + totals[table, "rejected"] == totals[table, "records"]
+        assert totals[table, "loaded"] == wh.read(table).count()
+    assert totals["staging_songs", "unreadable"] == 1
+    assert totals["staging_events", "files"] == lines.select("log_file").distinct().count()
+    rejected = wh.read("staging_events_rejected")
+    assert rejected.count() == totals["staging_events", "rejected"]
+    assert rejected.where("line IS NULL OR line_no IS NULL OR reason IS NULL").isEmpty()
+    assert ("A/A/A/TR0.json", 0, "unreadable") in {tuple(r) for r in wh.read("staging_songs_rejected").collect()}
+
+
+def contents(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_refresh_of_new_files_equals_a_full_refresh(spark, small_dir, scratch_dir):
+    lines, files = jobs.log_lines(spark, small_dir), jobs.song_files(spark, small_dir)
+    root, full = f"{scratch_dir}/hourly", f"{scratch_dir}/full"
+
+    class Stop(Exception):
+        pass
+
+    def stop(step):
+        if step == "published songplays":
+            raise Stop
+
+    def counts(found_lines, found_files, on_step=None):
+        rows = warehouse.refresh_new_files(spark, found_lines, found_files, root, raise_on_failure=False,
+                                           on_step=on_step).collect()
+        return {r["table_name"]: (r["files_read"], r["row_count"]) for r in rows}
+
+    middle = lines.select("log_file").distinct().orderBy("log_file").collect()[10][0]
+    early = F.col("log_file") <= middle
+    first = counts(lines.where(early), files.where(F.col("path").startswith("A/A/")))
+    assert first["staging_events"][0] == 11
+    with pytest.raises(Stop):  # all new files are read, but not all tables are published
+        counts(lines, files, stop)
+    second = counts(lines, files)
+    assert second["staging_events"][0] == second["staging_songs"][0] == 0
+    wh, reference = Warehouse(spark, root), Warehouse(spark, full)
+    warehouse.refresh_warehouse(spark, lines, files, full, raise_on_failure=False)
+    for table in ["staging_songs", "staging_events", "songplays", "users", "songs", "time", "load_totals",
+                  "staging_events_rejected", "staging_songs_rejected"]:
+        assert contents(wh.read(table)) == contents(reference.read(table)), table
+    before = {t: wh.current(t) for t in wh.tables()}
+    assert counts(lines, files) == second
+    assert {t: wh.current(t) for t in wh.tables()} == before
+
+
+def test_published_tables_have_lasting_names(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/named", "lasting_names")
+    other = spark.newSession()
+    assert wh.create_if_missing("plays", "id bigint, month int")
+    assert other.table("lasting_names.plays").count() == 0
+    for rows in (3, 5, 7, 9):
+        df = spark.range(rows).select("id", (F.col("id") % 2).cast("int").alias("month"))
+        wh.replace("plays", df, partition_by=["month"])
+        assert other.table("lasting_names.plays").count() == rows
+    names = {r["tableName"] for r in spark.sql("SHOW TABLES IN lasting_names").collect()}
+    assert names == {"plays", "plays_v4", "plays_v5"}
+    assert spark.sql("SHOW PARTITIONS lasting_names.plays_v5").count() == 2
+
+
+def test_appends_add_rows_and_merge_in_the_end(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_APPENDED", 2)
+    wh = Warehouse(spark, f"{scratch_dir}/appends")
+    for i in range(4):
+        wh.append("lines", spark.range(i, i + 1))
+    assert contents(wh.read("lines")) == [(0,), (1,), (2,), (3,)]
+    assert len(wh.current("lines").paths) == 2
+
+
+def test_export_copies_changed_tables_only(spark, scratch_dir):
+    url, driver = f"jdbc:derby:{scratch_dir}/target;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    wh = Warehouse(spark, f"{scratch_dir}/exported")
+    songs = spark.createDataFrame([("é" * 300, ""), (" Tune ", None)], "title string, location string")
+    wh.replace("songs", songs)
+    wh.replace("users", spark.range(3))
+    first = export_published(wh, ["songs", "users"], url, driver)
+    assert [r["exported_rows"] for r in first.orderBy("table_name").collect()] == [2, 3]
+    wh.replace("users", spark.range(1))
+    again = export_published(wh, ["songs", "users"], url, driver)
+    assert [tuple(r) for r in again.collect()] == [("users", 2, 1)]
+    assert export_published(wh, ["songs", "users"], url, driver).count() == 0
+    assert contents(read_jdbc(spark, url, "songs", driver)) == contents(songs)
+    assert read_jdbc(spark, url, "users", driver).count() == 1
 
 
 def test_interrupted_refresh_leaves_published_tables_unchanged(spark, small_dir, scratch_dir):
