@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.chat_format import format_conversations, learned_text, read_turns
+from encore.llm.conversation_repair import edit_costs, repair_conversations
+from encore.llm.conversation_trie import build_trie, conversation_paths, node_of
 from encore.llm.embedding_dedup import link_near_duplicates
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import pack_documents
@@ -22,6 +24,7 @@ from encore.llm.quality_classifier import QualityModel, score_quality, train_qua
 from encore.llm.quality_rules import apply_quality_rules
 from encore.llm.repeated_text import find_repeated_text, without_spans
 from encore.llm.sampled_segmentation import decode_ids, sample_segmentations
+from encore.llm.scratch import materialise
 from encore.sources.inputs import read_table
 
 # A document scoring at least this much counts as good.
@@ -117,6 +120,51 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the prefix trie of all ``conversations``, each with a digest of the
+    ids of those that end there."""
+    paths = materialise(conversation_paths(turns, conversations), "conversation_paths")
+    ids = F.transform(F.sort_array(F.collect_list("conv_id")), lambda x: x.cast("string"))
+    ends = paths.groupBy(node_of(F.col("path")).alias("node")).agg(F.sha2(F.array_join(ids, ","), 256).alias("ends"))
+    return build_trie(paths).join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of the repaired text of each conversation.
+
+    ``conversations`` holds every ``conv_id`` to report, also those without a row in
+    ``turns``. ``gaps`` counts the turn numbers missing between the first and the last.
+    """
+    def fault(name: str) -> Column:
+        return F.size(F.filter("turns", lambda x: x["fault"] == name))
+
+    initials = F.transform("turns", lambda x: F.substring(x["role"], 1, 1))
+    numbers = F.array_compact(F.array_distinct(F.transform("turns", lambda x: x["turn"])))
+    said = F.array_join(F.transform("repaired", lambda x: F.concat(x["role"], F.lit(":"), x["text"])), "\n")
+    part = F.struct("part", initials.alias("initials"), "edits", (F.size("repaired") > 0).alias("any"), said.alias("said"))
+    whole = repair_conversations(turns).groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        (F.max(F.array_max(numbers)) - F.min(F.array_min(numbers)) + 1 - F.sum(F.size(numbers))).alias("gaps"),
+        *[F.sum(fault(name)).alias(name) for name in ("blank", "duplicate", "truncated")],
+        F.sum(edit_costs(F.col("turns"), F.col("edits"))).alias("cost"))
+    roles = F.flatten(F.transform("parts", lambda x: x["initials"]))
+    pairs = F.transform(roles, lambda role, i: F.when(i > 0, F.concat(F.get(F.col("roles"), i - 1), role)))
+    text = F.array_join(F.transform(F.filter("parts", lambda x: x["any"]), lambda x: x["said"]), "\n")
+    digests = whole.withColumn("roles", roles).select(
+        F.col("conv_id").alias("_id"), "gaps", "blank", "duplicate", "truncated",
+        F.size(F.filter(pairs, lambda pair: ~pair.isin("su", "ua", "au"))).alias("illegal"), "cost",
+        F.array_join(F.transform("parts", lambda x: x["edits"]), "").alias("audit"),
+        F.sha2(text, 256).alias("repaired_sha256"))
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+              for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return (conversations.select("conv_id").distinct()
+            .join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+            .select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
 def sampled_document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled segmentations of every document, for training with subword noise.
 
