@@ -16,6 +16,7 @@ from encore.llm.chat_format import format_conversations, learned_text, read_turn
 from encore.llm.conversation_repair import edit_costs, repair_conversations
 from encore.llm.conversation_trie import build_trie, conversation_paths, node_of
 from encore.llm.embedding_dedup import link_near_duplicates
+from encore.llm.language_id import identify_language, train_language_model
 from encore.llm.ngram_join import link_similar_documents
 from encore.llm.packing import pack_documents
 from encore.llm.page_text import extract_main_text
@@ -120,6 +121,14 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, a third of them kept out of training by id."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    apart = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
+    model = train_language_model(documents.where(~apart))
+    return identify_language(documents.drop("lang"), model).select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
 def trie_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """The nodes of the prefix trie of all ``conversations``, each with a digest of the
     ids of those that end there."""
