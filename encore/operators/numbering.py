@@ -6,6 +6,9 @@ rows in parallel, writes that sorted result once to the shared checkpoint
 folder (so file contents and order are fixed), counts rows per file, and adds
 each file's starting offset to the row's index within its file.
 
+:func:`bucketed_row_number` needs no written copy: rows are numbered within many small
+buckets that follow the order, and each bucket starts where the ones before end.
+
 :func:`latest_per_key` keeps the greatest row per key with an aggregate
 (``max`` over a struct) rather than a window, so hot keys are reduced
 map-side before the shuffle.
@@ -23,6 +26,9 @@ from encore.session import scratch_path
 MAX_BROADCAST_FILES = 200_000
 
 
+_LAST = 2**63 - 1
+
+
 def ascending_nulls_last(cols) -> list[Column]:
     return [as_column(c).asc_nulls_last() for c in cols]
 
@@ -62,6 +68,32 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
             .drop("_file", "_row", "_offset"))
 
 
+def bucketed_row_number(df: DataFrame, order: list[str], bucket: list[Column], name: str = "row_number",
+                        start: int = 1) -> DataFrame:
+    """Number all rows ``start, start+1, ...`` by the columns ``order``, NULLs last.
+
+    ``bucket`` holds two whole numbers that never fall in that order, NULL counting as
+    the greatest: a coarse one with few values, whose totals fit one task, and a fine
+    one that splits it into buckets a task can sort. Both the numbers and the buckets'
+    sizes are taken from one shuffle of ``df`` by bucket, so ``df`` is computed once.
+    Rows that are equal in all columns of ``order`` should be equal altogether.
+    """
+    coarse, fine = (F.coalesce(c.cast("long"), F.lit(_LAST)) for c in bucket)
+    within = Window.partitionBy("_coarse", "_fine").orderBy(*ascending_nulls_last(order))
+    numbered = df.select("*", coarse.alias("_coarse"), fine.alias("_fine")).withColumn("_no", F.row_number().over(within))
+    # A bucket's size is its last row number: asking for that keeps the shuffle the same.
+    sizes = numbered.groupBy("_coarse", "_fine").agg(F.max("_no").alias("_size"))
+    totals = sizes.groupBy("_coarse").agg(F.sum("_size").alias("_total"))
+    earlier = Window.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, -1)
+    coarse_start = totals.select("_coarse", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_from"))
+    inside = Window.partitionBy("_coarse").orderBy("_fine").rowsBetween(Window.unboundedPreceding, -1)
+    fine_start = sizes.select("_coarse", "_fine", F.coalesce(F.sum("_size").over(inside), F.lit(0)).alias("_after"))
+    starts = fine_start.join(coarse_start, "_coarse")
+    return (numbered.join(starts, ["_coarse", "_fine"])
+            .withColumn(name, F.col("_from") + F.col("_after") + F.col("_no") + F.lit(start - 1))
+            .drop("_coarse", "_fine", "_no", "_from", "_after"))
+
+
 def serial_key(df: DataFrame, order: list[Column], name: str = "id", start: int = 1) -> DataFrame:
     """Increasing integer keys from ``start`` in ``order`` (a reload passes the
     previous high-water mark plus one, so keys are never reused)."""

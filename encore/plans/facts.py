@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from encore.functions.calendar import epoch_ms_to_time
 from encore.functions.keys import hash_key
 from encore.operators.matching import match_exact, match_tolerant
-from encore.operators.numbering import ascending_nulls_last, global_row_number
+from encore.operators.numbering import bucketed_row_number
 
+HOUR_MS = 3_600_000
 FACT_BODY = ["start_time", "userid", "level", "songid", "artistid", "sessionid", "location", "user_agent"]
 # Order of the global play sequence: event time (NULL last), session, item,
 # then the remaining output columns, all ascending with NULLs last.
@@ -57,18 +58,27 @@ def tolerant_fact_rows(staged_events: DataFrame, staged_songs: DataFrame, tolera
     return fact_rows(match_tolerant(plays(staged_events), staged_songs, tolerance=tolerance))
 
 
+def _numbered(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Fact rows with their place in the global play sequence.
+
+    Buckets are seconds within hours. Plays without a time come last, by session.
+    """
+    hour = F.call_function("div", F.col("ts"), F.lit(HOUR_MS))
+    second = F.coalesce(F.call_function("div", F.col("ts"), F.lit(1000)), F.col("sessionid").cast("long"))
+    # Whole-number division cuts towards zero, which keeps the order before 1970 too.
+    return bucketed_row_number(rows, PLAY_ORDER, [hour, second], name, start)
+
+
 def songplays_exact(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """The default fact: playid = md5(sessionid || start_time || play number)."""
-    numbered = global_row_number(exact_fact_rows(staged_events, staged_songs),
-                                 ascending_nulls_last(PLAY_ORDER), name="_play_no")
+    numbered = _numbered(exact_fact_rows(staged_events, staged_songs), "_play_no")
     return numbered.select(hash_key("sessionid", "start_time", "_play_no").alias("playid"), *FACT_BODY)
 
 
 def songplays_tolerant(staged_events: DataFrame, staged_songs: DataFrame, start: int = 1,
                        tolerance=2) -> DataFrame:
     """The tolerant fact: playid = start, start+1, ... in play order."""
-    numbered = global_row_number(tolerant_fact_rows(staged_events, staged_songs, tolerance),
-                                 ascending_nulls_last(PLAY_ORDER), name="playid", start=start)
+    numbered = _numbered(tolerant_fact_rows(staged_events, staged_songs, tolerance), "playid", start)
     return numbered.select(F.col("playid").cast("long").alias("playid"), *FACT_BODY)
 
 

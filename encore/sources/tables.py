@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -199,20 +200,25 @@ class Warehouse:
         name = self.write_version(table, df, partition_by)
         return self.commit(table, name, serial_high, partition_by=partition_by, schema=df.schema)
 
-    def append(self, table: str, df: DataFrame) -> Version:
+    def append(self, table: str, df: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None,
+               serial_high: int | None = None) -> Version:
         """Add the rows of ``df`` to ``table`` in one atomic step, without writing
-        the earlier ones again (but for a merge after many appends).
+        the earlier ones again (but after many appends, when all rows are written
+        together, passed through ``merge`` if given).
 
         Raises :class:`CommitConflict` if another load is published meanwhile.
         Appended tables have no catalogue name.
         """
         current = self.current(table)
         if current and len(current.paths) >= MAX_APPENDED:
-            name = self.write_version(table, self.read(table).unionByName(df))
+            rows = self.read(table).unionByName(df)
+            name = self.write_version(table, merge(rows) if merge else rows)
         else:
             name = self.write_version(table, df)
             name = f"{current.name}+{name}" if current else name
-        return self.commit(table, name, current.serial_high if current else 0, after=current.sequence if current else 0)
+        if serial_high is None:
+            serial_high = current.serial_high if current else 0
+        return self.commit(table, name, serial_high, after=current.sequence if current else 0)
 
     def create_if_missing(self, table: str, schema) -> bool:
         """Publish an empty table with ``schema`` unless ``table`` already has

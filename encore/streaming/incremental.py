@@ -15,8 +15,8 @@ the file, not to the log.
 
 from __future__ import annotations
 
-import re
 import uuid
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,10 @@ from encore.plans.facts import FACT_BODY, exact_fact_rows, plays
 from encore.session import scratch_path
 from encore.sources.tables import Warehouse
 
-_SAFE = re.compile(r"[^0-9A-Za-z._-]")
+
+def _marker_name(log_file: str, version: str) -> str:
+    """A name for a file's marker from which the file's own name can be read."""
+    return f"{quote(log_file, safe='')}~{version}"
 
 
 def _markers(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -44,7 +47,7 @@ def _markers(spark: SparkSession, folder: str) -> dict[str, str]:
         name = status.getPath().getName()
         if "~" in name:
             file, version = name.rsplit("~", 1)
-            out[file] = version
+            out[unquote(file)] = version
     return out
 
 
@@ -59,7 +62,7 @@ def _create_marker(spark: SparkSession, folder: str, name: str) -> None:
 def pending_files(events: DataFrame, done: set[str]) -> list[str]:
     """Log files present in ``events`` and not yet loaded, in name order."""
     names = [r[0] for r in events.select("log_file").distinct().collect() if r[0] is not None]
-    return sorted(n for n in names if _SAFE.sub("_", n) not in done)
+    return sorted(n for n in names if n not in done)
 
 
 def split_by_file(spark: SparkSession, events: DataFrame, files: list[str]) -> DataFrame:
@@ -90,7 +93,7 @@ def load_fact_by_file(spark: SparkSession, events: DataFrame, staged_songs: Data
         rows = exact_fact_rows(one, staged_songs, known_only=False).select(
             hash_key("sessionid", "start_time").alias("playid"), *FACT_BODY)
         rows.write.parquet(f"{root}/files/{version}")
-        _create_marker(spark, markers, f"{_SAFE.sub('_', log_file)}~{version}")
+        _create_marker(spark, markers, _marker_name(log_file, version))
     return read_loaded_fact(spark, root)
 
 
@@ -112,13 +115,13 @@ def merge_users_by_file(spark: SparkSession, events: DataFrame, root: str,
                         stop_after: int | None = None) -> DataFrame:
     """Keep the users dimension current by merging each log file's plays.
 
-    For each file, its known users' latest plays are merged with the stored
-    rows: a new user is inserted, a stored user is replaced only by a later
-    play (ts with NULL greatest, then session, item and attributes), nothing
-    is deleted. The stored table keeps the ordering columns so later files
-    compare against them; each merge is published atomically together with
-    the file's marker name. Returns ``(userid, first_name, last_name,
-    gender, level)``.
+    For each file, the latest play of each of its known users is added to the
+    stored rows in one atomic step; no other user's row is written again. The
+    table shows each user's latest row (ts with NULL greatest, then session, item
+    and attributes), so a new user is inserted, a stored user is replaced only by a
+    later play, and nothing is deleted. After many files the stored rows are merged
+    into one per user. A file that is merged twice, after a stop before its marker,
+    changes nothing. Returns ``(userid, first_name, last_name, gender, level)``.
     """
     wh = Warehouse(spark, root)
     markers = f"{root}/_merged"
@@ -130,13 +133,13 @@ def merge_users_by_file(spark: SparkSession, events: DataFrame, root: str,
         p = plays(stage_typed_events(by_file.where(F.col("log_file") == log_file)))
         fresh = p.select("userid", F.col("firstname").alias("first_name"), F.col("lastname").alias("last_name"),
                          "gender", "level", "ts", "sessionid", "iteminsession")
-        if wh.exists("users_state"):
-            fresh = wh.read("users_state").unionByName(fresh)
-        merged = latest_per_key(fresh, ["userid"], _ORDER, _ORDER)
-        version = wh.write_version("users_state", merged)
-        wh.commit("users_state", version)
-        _create_marker(spark, markers, f"{_SAFE.sub('_', log_file)}~{version}")
+        version = wh.append("users_state", _latest(fresh), merge=_latest)
+        _create_marker(spark, markers, _marker_name(log_file, str(version.sequence)))
     if not wh.exists("users_state"):
         return spark.createDataFrame([], "userid int, first_name string, last_name string, gender string, "
                                          "level string")
-    return wh.read("users_state").select("userid", *USER_ATTRS)
+    return _latest(wh.read("users_state")).select("userid", *USER_ATTRS)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["userid"], _ORDER, _ORDER)

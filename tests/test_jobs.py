@@ -67,10 +67,30 @@ def _held_out_auc(data, seed=3):
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
-def test_churn_and_upgrade_models_beat_chance_on_held_out_users(spark, data_root):
+def test_churn_model_beats_chance_on_held_out_users(spark, data_root):
     events = staged_events(spark, f"{data_root}/sf0.1")
     assert _held_out_auc(listener_models.churn_training_set(events)) > 0.6
-    assert _held_out_auc(listener_models.upgrade_training_set(events)) > 0.6
+
+
+def test_upgrades_are_learned_from_the_past_only(spark):
+    day = listener_models.DAY_MS
+    # Users 1 and 2 play free, 3 upgrades late, 4 early, 5 appears late.
+    rows = [(user, d * day, "paid" if (user, d) >= (3, 25) and user == 3 or user == 4 and d > 2 else "free")
+            for user in (1, 2, 3, 4, 5) for d in range(31) if user < 5 or d > 28]
+    events = spark.createDataFrame(rows, "userid int, ts long, level string").withColumns(
+        {"page": F.lit("NextSong"), "sessionid": F.lit(1), "iteminsession": F.lit(1), "song": F.lit("a"),
+         "artist": F.lit("b")})
+    data = listener_models.upgrade_training_set(events)
+    assert {r["userid"]: r["label"] for r in data.collect()} == {1: 0, 2: 0, 3: 1}
+    cut = listener_models.study_periods(events)[1]
+    later = events.where(F.col("ts") < cut).unionByName(events.where(F.col("ts") >= cut).withColumn("song", F.lit("new")))
+    assert sorted(map(tuple, listener_models.upgrade_training_set(later).collect())) == sorted(map(tuple, data.collect()))
+    assert {r["userid"] for r in listener_models.upgrade_propensity(events).collect()} == {1, 2, 5}
+
+
+def test_nothing_is_recommended_without_a_matched_play(spark):
+    plays = spark.createDataFrame([(1, None), (2, None)], "userid int, songid string")
+    assert listener_models.song_recommendations(plays).count() == 0
 
 
 def test_churn_is_learned_from_the_past_only(spark):

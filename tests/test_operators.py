@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.graph import pagerank
 from encore.operators.matching import match_exact, match_tolerant
-from encore.operators.numbering import ascending_nulls_last, global_row_number, latest_per_key
+from encore.operators.numbering import bucketed_row_number, ascending_nulls_last, global_row_number, latest_per_key
 from encore.operators.ordering import previous_in_order, running_sum_in_order
 from encore.operators.quality import (QualityCheckError, TableRules, check_tables, constraint_violations,
                                       raise_on_failure)
@@ -120,3 +120,15 @@ def test_pagerank_matches_dense_power_iteration(spark):
     for n in nodes:
         assert got[n] == pytest.approx(score[idx[n]], abs=1e-8)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_bucketed_row_number_equals_one_window(spark):
+    rows = [(None if i % 5 == 0 else (i * 7919) % 9000 - 1500, i % 3 if i % 4 else None, i) for i in range(400)]
+    df = spark.createDataFrame(rows, "ts long, session int, id int").repartition(5)
+    order = ["ts", "session", "id"]
+    bucket = [F.expr("ts div 2000"), F.coalesce(F.expr("ts div 100"), F.col("session").cast("long"))]
+    got = bucketed_row_number(df, order, bucket, start=11)
+    expected = sorted(rows, key=lambda r: [(v is None, v or 0) for v in r])
+    assert [tuple(r)[:3] for r in got.orderBy("row_number").collect()] == expected
+    assert got.agg(F.min("row_number"), F.max("row_number")).first() == (11, 410)
+    assert bucketed_row_number(df.limit(0), order, bucket).count() == 0
