@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.scratch import broadcast_if_small, materialise
+
 # The model learns from about this many texts per language, chosen by a hash.
 MAX_TEXTS_PER_LANGUAGE = 2_000
 BUCKET_BITS = 17
@@ -172,9 +174,9 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
         F.col("lang").isNotNull())
     frequencies = _document_frequencies(rows, "text")
     idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
-    shares = rows.groupBy("lang").agg((F.lit(max_texts) / F.count(F.lit(1))).alias("share"))
+    shares = materialise(rows.groupBy("lang").agg((F.lit(max_texts) / F.count(F.lit(1))).alias("share")), "languages")
     draw = F.pmod(F.xxhash64(F.col("text"), F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(shares, "lang").where(draw < F.col("share")).select("text", "lang")
+    chosen = rows.join(broadcast_if_small(shares), "lang").where(draw < F.col("share")).select("text", "lang")
     examples = _count_buckets(chosen)
     languages = sorted({language for *_, language in examples})
     if not languages:

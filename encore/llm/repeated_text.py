@@ -193,8 +193,9 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col("_key").alias("key"),
                         F.coalesce(text_col, F.lit("")).alias("text")).where(F.octet_length("text") >= length)
     runs = materialise(_all_runs(texts, length), "runs")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    runs = materialise(runs.join(shared, "anchor", "left_semi")
+    shared = materialise(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
+                         "shared_anchors")
+    runs = materialise(runs.join(broadcast_if_small(shared), "anchor", "left_semi")
                        .withColumn("place", F.struct("doc_id", "key", "start")).drop("doc_id"), "shared_runs")
     kinds = materialise(runs.groupBy("anchor", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "last")).alias("first")), "run_kinds")
@@ -212,16 +213,15 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     partly = _sorted_repeats(cut.where(F.col("kinds") <= MAX_RUNS_SORTED), length, keep_first).unionByName(
         _counted_repeats(cut.where(F.col("kinds") > MAX_RUNS_SORTED), length, keep_first))
 
-    settled = kinds.join(partly, ["anchor", "digest"], "left").where("n > 1 or size(spans) > 0").select(
-        "anchor", "digest", "n", F.col("first.place").alias("first"), "spans")
+    settled = materialise(kinds.join(partly, ["anchor", "digest"], "left").where("n > 1 or size(spans) > 0").select(
+        "anchor", "digest", "n", F.col("first.place").alias("first"), "spans"), "settled_runs")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.col("last") - F.col("place.start")).alias("last")))
     all_of_it = (F.col("n") > 1) & (F.col("place") != F.col("first")) if keep_first else F.col("n") > 1
-    found = (runs.join(settled, ["anchor", "digest"])
-             .select("place", F.explode(F.when(all_of_it, whole).otherwise(F.col("spans"))).alias("span"))
+    spans = F.transform(F.when(all_of_it, whole).otherwise(F.col("spans")), lambda x: F.struct(
+        (F.col("place.start") + x["first"]).alias("start"), (F.col("place.start") + x["last"] + length).alias("stop")))
+    found = (runs.join(broadcast_if_small(settled), ["anchor", "digest"])
              .groupBy(F.col("place.key").alias("_key"))
-             .agg(F.sort_array(F.collect_set(F.struct(
-                 (F.col("place.start") + F.col("span.first")).alias("start"),
-                 (F.col("place.start") + F.col("span.last") + length).alias("stop")))).alias("repeated")))
+             .agg(F.array_sort(F.flatten(F.collect_set(spans))).alias("repeated")))
     return docs.join(found, "_key", "left").drop("_key").withColumn("repeated", _merged("repeated"))
 
 
