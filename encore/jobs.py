@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from encore.functions.numbers import parse_user_id
 from encore.operators import quality
-from encore.operators.staging import event_row_reason
+from encore.operators.matching import match_tolerant
+from encore.operators.staging import event_row_reason, stage_typed_events
 from encore.plans import dimensions as dims
-from encore.plans import facts, ingest, reports
+from encore.plans import facts, ingest, listening_reports, reports
 from encore.plans import warehouse as wh_plans
 from encore.sources.files import CATALOGUE_FILES_SCHEMA, LOG_LINES_SCHEMA
 from encore.sources.inputs import listen_events, staged_events, staged_songs
@@ -625,3 +626,53 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.artist_popularity_trend(_exact_rows(spark, data_dir))
+
+
+# -- how people listen ---------------------------------------------------------------
+
+def lost_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events missing from the staged log lines, by session."""
+    return listening_reports.lost_session_events(ingest.stage_events(log_lines(spark, data_dir))[0])
+
+
+def listening_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.listening_cube(_exact_rows(spark, data_dir), dims.users_latest(staged_events(spark, data_dir)))
+
+
+def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.song_skip_rates(*_inputs(spark, data_dir))
+
+
+def artist_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.artist_affinity(_exact_rows(spark, data_dir))
+
+
+def _logged_plays_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged plays without repeated log rows."""
+    return stage_typed_events(listen_events(spark, data_dir).where(F.col("page") == "NextSong").distinct())
+
+
+def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.peak_concurrent_plays(_logged_plays_once(spark, data_dir))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.session_length_distribution(staged_events(spark, data_dir))
+
+
+def listener_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.listener_funnel(staged_events(spark, data_dir))
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listening_reports.artist_royalty_shares(_logged_plays_once(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def suggest_catalogue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue songs that read like those that even the tolerant match can't find."""
+    events, songs = _inputs(spark, data_dir)
+    played = (facts.plays(events).where("song is not null and artist is not null")
+              .groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("plays")))
+    found = match_tolerant(played, songs.withColumn("_row", F.lit(1)), carry=("_row",))
+    unmatched = found.where("_row is null").groupBy("song", "artist").agg(F.sum("plays").alias("plays"))
+    return listening_reports.suggest_catalogue_matches(unmatched, songs)

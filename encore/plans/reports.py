@@ -112,6 +112,19 @@ def user_level_transitions(staged_events: DataFrame) -> DataFrame:
         F.col("prev_level").alias("from_level"), F.col("level").alias("to_level"))
 
 
+def numbered_sessions(staged_events: DataFrame, gap_minutes: int = 30, carry: list[str] | None = None) -> DataFrame:
+    """Rows of known users with the number of the derived session that each belongs to."""
+    gap_ms = gap_minutes * 60_000
+    rows = staged_events.where((F.col("userid") != 0) & F.col("ts").isNotNull()).select(
+        "userid", "ts", "sessionid", "iteminsession", "page", *(carry or []))
+    order = ["ts", "sessionid", "iteminsession"]
+    bucket = F.call_function("div", F.col("ts"), F.lit(HOUR_MS))
+    with_prev = previous_in_order(rows, ["userid"], order, ["ts"], bucket)
+    starts = with_prev.withColumn(
+        "_starts", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), 1).otherwise(0))
+    return running_sum_in_order(starts, ["userid"], order, "_starts", bucket, "session_no")
+
+
 def sessionize_by_inactivity(staged_events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Derive sessions per known user: a new session starts after more than
     ``gap_minutes`` without events, whatever the logged session ids say.
@@ -120,15 +133,7 @@ def sessionize_by_inactivity(staged_events: DataFrame, gap_minutes: int = 30) ->
     time order), session_start and session_end, events, plays and the number
     of distinct logged session ids it spans.
     """
-    gap_ms = gap_minutes * 60_000
-    rows = staged_events.where((F.col("userid") != 0) & F.col("ts").isNotNull()).select(
-        "userid", "ts", "sessionid", "iteminsession", "page")
-    order = ["ts", "sessionid", "iteminsession"]
-    bucket = F.call_function("div", F.col("ts"), F.lit(HOUR_MS))
-    with_prev = previous_in_order(rows, ["userid"], order, ["ts"], bucket)
-    starts = with_prev.withColumn(
-        "_starts", F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > gap_ms), 1).otherwise(0))
-    numbered = running_sum_in_order(starts, ["userid"], order, "_starts", bucket, "session_no")
+    numbered = numbered_sessions(staged_events, gap_minutes)
     return numbered.groupBy("userid", F.col("session_no").cast("int").alias("session_no")).agg(
         epoch_ms_to_time(F.min("ts")).alias("session_start"),
         epoch_ms_to_time(F.max("ts")).alias("session_end"),

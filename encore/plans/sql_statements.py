@@ -367,3 +367,101 @@ weekly AS (SELECT artistid, CAST(date_trunc('week', start_time) AS DATE) AS week
 SELECT w.artistid, w.week_start, w.plays, coalesce(p.plays, 0) AS previous_plays,
        w.plays - coalesce(p.plays, 0) AS change
 FROM weekly w LEFT JOIN weekly p ON p.artistid = w.artistid AND p.week_start = w.week_start - 7"""
+
+
+LISTENER_FUNNEL = _PRELUDE + """,
+r AS (SELECT userid, sessionid, page, ts, iteminsession AS item, CAST(TIMESTAMP '1970-01-01 00:00:00'
+             + to_seconds(ts // 1000) AS DATE) AS day
+      FROM staged_events WHERE userid <> 0 AND ts IS NOT NULL AND sessionid IS NOT NULL),
+play AS (SELECT DISTINCT h.day, p.* EXCLUDE (day) FROM r h JOIN r p ON p.userid = h.userid AND p.sessionid = h.sessionid
+           AND (p.ts, p.item) > (h.ts, h.item) WHERE h.page = 'Home' AND p.page = 'NextSong'),
+thumb AS (SELECT DISTINCT h.day, p.* EXCLUDE (day) FROM play h JOIN r p ON p.userid = h.userid
+           AND p.sessionid = h.sessionid AND (p.ts, p.item) > (h.ts, h.item) WHERE p.page = 'Thumbs Up'),
+up AS (SELECT DISTINCT h.day, p.* EXCLUDE (day) FROM thumb h JOIN r p ON p.userid = h.userid
+           AND p.sessionid = h.sessionid AND (p.ts, p.item) > (h.ts, h.item) WHERE p.page = 'Upgrade')
+SELECT day AS home_date, count(DISTINCT userid) AS home_users,
+       (SELECT count(DISTINCT userid) FROM play WHERE play.day = r.day) AS play_users,
+       (SELECT count(DISTINCT userid) FROM thumb WHERE thumb.day = r.day) AS thumbs_up_users,
+       (SELECT count(DISTINCT userid) FROM up WHERE up.day = r.day) AS upgrade_users
+FROM r WHERE page = 'Home' GROUP BY 1"""
+
+SESSION_LENGTH_DISTRIBUTION = SESSIONIZE_BY_INACTIVITY[:SESSIONIZE_BY_INACTIVITY.index("SELECT userid, CAST(session_no")].replace(
+    "iteminsession, page,", "iteminsession, page, level,") + """,
+s AS (SELECT userid, session_no, arg_min(level, (ts, level)) AS level, max(ts) // 1000 - min(ts) // 1000 AS seconds,
+             count(*) FILTER (WHERE page = 'NextSong') AS plays FROM flagged GROUP BY 1, 2)
+SELECT level, p AS percentile, count(*) AS sessions,
+       CAST(list_sort(list(seconds))[CAST(ceil(count(*) * p / 100.0) AS INTEGER)] AS BIGINT) AS seconds,
+       CAST(list_sort(list(plays))[CAST(ceil(count(*) * p / 100.0) AS INTEGER)] AS BIGINT) AS plays
+FROM s, (VALUES (5), (25), (50), (75), (95)) v(p) GROUP BY 1, 2"""
+
+SONG_SKIP_RATES = _PRELUDE + """,
+p AS (SELECT k.userid, k.sessionid, k.ts, k.length, k.song, k.artist,
+             (SELECT min(n.ts) FROM known_plays n WHERE n.userid = k.userid AND n.sessionid = k.sessionid
+              AND n.ts > k.ts) AS next_ts
+      FROM known_plays k WHERE ts IS NOT NULL AND sessionid IS NOT NULL),
+ids AS (SELECT DISTINCT title, artist_name, duration, song_id FROM staged_songs WHERE song_id IS NOT NULL)
+SELECT song_id AS songid, count(*) AS plays, count(next_ts) AS followed,
+       count(*) FILTER (WHERE next_ts < ts + 1000 * (length - 2)) AS skipped,
+       count(*) FILTER (WHERE next_ts < ts + 1000 * (length - 2)) / nullif(count(next_ts), 0) AS skip_rate
+FROM p JOIN ids ON song = title AND artist = artist_name AND length = duration GROUP BY 1"""
+
+ARTIST_AFFINITY = EXACT_FACT_ROWS + """,
+heard AS (SELECT DISTINCT userid, artistid FROM exact_rows WHERE artistid IS NOT NULL),
+n AS (SELECT count(DISTINCT userid) AS everyone FROM heard),
+size AS (SELECT artistid, count(*) AS listeners FROM heard GROUP BY 1),
+pair AS (SELECT a.artistid AS artist_a, b.artistid AS artist_b, count(*) AS shared
+         FROM heard a JOIN heard b ON a.userid = b.userid AND a.artistid < b.artistid GROUP BY 1, 2)
+SELECT artist_a, artist_b, shared, a.listeners AS listeners_a, b.listeners AS listeners_b,
+       shared * everyone / (a.listeners * b.listeners) AS lift
+FROM pair JOIN size a ON a.artistid = artist_a JOIN size b ON b.artistid = artist_b, n
+WHERE shared * 100 >= everyone"""
+
+# Every second of every play, counted one by one.
+PEAK_CONCURRENT_PLAYS = "WITH " + STAGED_EVENTS.replace("FROM listen_events", "FROM (SELECT DISTINCT * FROM listen_events)") + """,
+p AS (SELECT ts // 1000 AS s, CAST(length AS BIGINT) AS length FROM staged_events
+      WHERE page = 'NextSong' AND ts IS NOT NULL AND length > 0),
+busy AS (SELECT second, count(*) AS n FROM (SELECT unnest(range(s, s + length)) AS second FROM p) GROUP BY 1),
+peak AS (SELECT second // 86400 AS day, max(n) AS peak, arg_max(second, (n, -second)) AS first_second FROM busy GROUP BY 1)
+SELECT CAST(TIMESTAMP '1970-01-01 00:00:00' + to_seconds(day * 86400) AS DATE) AS play_date, count(*) AS plays,
+       any_value(peak) AS peak, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(any_value(first_second)) AS peak_at
+FROM p JOIN peak ON day = s // 86400 GROUP BY day"""
+
+ARTIST_ROYALTY_SHARES = "WITH " + STAGED_EVENTS.replace("FROM listen_events", "FROM (SELECT DISTINCT * FROM listen_events)") \
+    + "," + STAGED_SONGS + "," + PLAYS + """,
+p AS (SELECT row_number() OVER () AS play, CAST(date_trunc('month', start_time) AS DATE) AS month, *
+      FROM known_plays WHERE ts IS NOT NULL AND level = 'paid'),
+m AS (SELECT DISTINCT play, month, userid, artist_id FROM p JOIN staged_songs
+      ON song = title AND artist = artist_name AND length = duration WHERE artist_id IS NOT NULL),
+part AS (SELECT *, 1.0 / count(*) OVER (PARTITION BY play) AS part FROM m),
+vote AS (SELECT *, part / sum(part) OVER (PARTITION BY month, userid) AS vote FROM part),
+months AS (SELECT month, count(DISTINCT play) AS plays, count(DISTINCT userid) AS users FROM m GROUP BY 1)
+SELECT v.month, artist_id AS artistid, sum(part) AS plays, sum(part) / any_value(t.plays) AS pool_share,
+       sum(vote) / any_value(t.users) AS listener_share
+FROM vote v JOIN months t ON t.month = v.month GROUP BY 1, 2"""
+
+# Every unmatched text compared with every catalogue row.
+SUGGEST_CATALOGUE_MATCHES = _PRELUDE + r""",
+missed AS (SELECT song, artist, count(*) AS plays FROM known_plays p WHERE song IS NOT NULL AND artist IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM staged_songs s WHERE lower(trim(p.song, ' ')) = lower(trim(s.title, ' '))
+             AND lower(trim(p.artist, ' ')) = lower(trim(s.artist_name, ' '))
+             AND abs(coalesce(p.length, 0) - coalesce(s.duration, 0)) < 2) GROUP BY 1, 2),
+a AS (SELECT *, list_distinct(regexp_extract_all(lower(song || ' ' || artist), '[\p{L}\p{M}\p{Nd}]+')) AS w FROM missed),
+b AS (SELECT song_id, list_distinct(regexp_extract_all(lower(title || ' ' || artist_name), '[\p{L}\p{M}\p{Nd}]+')) AS v
+      FROM staged_songs WHERE song_id IS NOT NULL),
+c AS (SELECT song, artist, plays, song_id, len(list_intersect(w, v)) AS both_, len(list_distinct(w || v)) AS either FROM a, b)
+SELECT song, artist, any_value(plays) AS plays, arg_min(song_id, (-both_ / either, song_id)) AS songid,
+       max(both_ / either) AS similarity
+FROM c WHERE 5 * both_ >= 4 * either AND either > 0 GROUP BY 1, 2"""
+
+# The dimensions of each row are those that its grouping set holds.
+LISTENING_CUBE = EXACT_FACT_ROWS + """,
+u AS (SELECT userid, gender FROM (
+        SELECT userid, gender, row_number() OVER (PARTITION BY userid ORDER BY ts DESC NULLS FIRST,
+          sessionid DESC NULLS FIRST, iteminsession DESC NULLS FIRST, firstname DESC NULLS FIRST,
+          lastname DESC NULLS FIRST, gender DESC NULLS FIRST) AS n FROM known_plays) WHERE n = 1),
+d AS (SELECT CAST(start_time AS DATE) AS play_date, level, gender, artistid, userid
+      FROM exact_rows JOIN u USING (userid) WHERE start_time IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(play_date) = 0 THEN 'play_date' END, CASE WHEN grouping(level) = 0 THEN 'level' END,
+                 CASE WHEN grouping(gender) = 0 THEN 'gender' END, CASE WHEN grouping(artistid) = 0 THEN 'artistid' END)
+         AS dimensions, play_date, level, gender, artistid, count(*) AS plays, count(DISTINCT userid) AS listeners
+FROM d GROUP BY CUBE (play_date, level, gender, artistid) HAVING count(*) > 0"""

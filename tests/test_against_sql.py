@@ -19,6 +19,8 @@ COMPARED = [
     "artist_name_conflicts", "catalogue_duplicate_recordings", "late_arrivals_by_file", "duplicate_event_rows",
     "page_counts_by_level", "invalid_event_rows", "normalize_user_ids", "duplicate_user_keys",
     "user_level_transitions", "sessionize_by_inactivity", "weekly_retention", "artist_popularity_trend",
+    "listening_cube", "song_skip_rates", "artist_affinity", "peak_concurrent_plays", "session_length_distribution",
+    "listener_funnel", "artist_royalty_shares", "suggest_catalogue_matches",
 ]
 
 

@@ -115,3 +115,21 @@ def test_recommendations_and_segments_shape(spark, small_dir):
     segments = jobs.listener_segments(spark, small_dir)
     assert segments.select("segment").distinct().count() == 4
     assert segments.count() == jobs.users_latest(spark, small_dir).count()
+
+
+def test_lost_session_events_are_the_missing_numbers(spark, small_dir):
+    staged = jobs.ingest.stage_events(jobs.log_lines(spark, small_dir))[0].where("sessionid is not null")
+    seen = {}
+    for r in staged.select("sessionid", "iteminsession", "ts").collect():
+        if r["iteminsession"] is not None and r["iteminsession"] >= 0:
+            seen.setdefault(r["sessionid"], {}).setdefault(r["iteminsession"], []).append(r["ts"])
+    expected = []
+    for session, items in seen.items():
+        missing = sorted(set(range(max(items))) - set(items))
+        for first in (i for i in missing if i - 1 not in missing):
+            last = next(i for i in range(first, max(items) + 1) if i + 1 in items)
+            before = [ts for ts in items.get(first - 1, []) if ts is not None]
+            after = [ts for ts in items[last + 1] if ts is not None]
+            expected.append((session, first, last, last - first + 1, max(before, default=None), min(after, default=None)))
+    got = [tuple(r) for r in jobs.lost_session_events(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr) and expected
