@@ -249,6 +249,7 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
     empty texts have no shingles and are their own component; a row without
     an id joins a component but cannot name it. Other columns are ignored.
     """
+    docs = docs.select(id_col, text_col)
     frequent = _frequent_shingles(in_small_batches(docs), text_col, width)
     described = materialise(_describe(docs, id_col, text_col, width, percent, frequent), "shingles")
     sets = described.where("n_shingles > 0")

@@ -63,8 +63,10 @@ def _let(value: Column, use) -> Column:
 def measure_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Append word, symbol, line and repetition counts of each text.
 
-    NULL and empty texts count nothing. A line counts if it has a word.
+    NULL and empty texts count nothing. A line counts if it has a word. Existing
+    columns of these names are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols", "_words", "_lines")
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counted = _let(F.array_remove(F.split(text, WHITE_SPACE), ""), lambda words: F.struct(
@@ -105,8 +107,10 @@ def apply_quality_rules(docs: DataFrame, text_col: str = "text", host_col: str =
     than 50 words, or more than half of them in repeated sequences), ``failed``
     (that, or too many symbols or repeated lines), the host's shrunk failure
     rate and ``kept``: neither the document nor its host failed. Documents
-    without a host are one host. All other columns but the text pass through.
+    without a host are one host. All other columns but the text pass through, and
+    existing columns with a result's name are replaced.
     """
+    docs = docs.drop("base_failed", "failed", "kept", "_host", "host_documents", "host_failure_rate", "host_kept")
     words = F.col("n_words")
     base = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
     measured = measure_documents(docs, text_col).drop(text_col).withColumn("base_failed", base).withColumn(

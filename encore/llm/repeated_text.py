@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.arrow_text import BYTE_VALUES, Powers, in_small_batches, mix, text_slices
-from encore.llm.scratch import broadcast_if_small, materialise
+from encore.llm.scratch import broadcast_if_small, materialise, unused_name
 
 REPEATED_BYTES = 200
 GRAM_BYTES = 32
@@ -189,8 +189,10 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     copies of each other and share one result, the first one's. All columns
     pass through; an existing ``repeated`` is replaced.
     """
-    docs = in_small_batches(docs).drop("repeated").withColumn("_key", _document_key(id_col, text_col))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col("_key").alias("key"),
+    docs = in_small_batches(docs).drop("repeated")
+    document = unused_name(docs, "_key")
+    docs = docs.withColumn(document, _document_key(id_col, text_col))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(document).alias("key"),
                         F.coalesce(text_col, F.lit("")).alias("text")).where(F.octet_length("text") >= length)
     runs = materialise(_all_runs(texts, length), "runs")
     shared = materialise(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"),
@@ -220,9 +222,9 @@ def find_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = F.transform(F.when(all_of_it, whole).otherwise(F.col("spans")), lambda x: F.struct(
         (F.col("place.start") + x["first"]).alias("start"), (F.col("place.start") + x["last"] + length).alias("stop")))
     found = (runs.join(broadcast_if_small(settled), ["anchor", "digest"])
-             .groupBy(F.col("place.key").alias("_key"))
+             .groupBy(F.col("place.key").alias(document))
              .agg(F.array_sort(F.flatten(F.collect_set(spans))).alias("repeated")))
-    return docs.join(found, "_key", "left").drop("_key").withColumn("repeated", _merged("repeated"))
+    return docs.join(found, document, "left").drop(document).withColumn("repeated", _merged("repeated"))
 
 
 def _merged(spans: str) -> Column:

@@ -19,6 +19,13 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column already."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 # Rows up to which a table of a few numbers per row is sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 
