@@ -17,7 +17,9 @@ inside groups of copies:
    first that two nodes share, all tokens before it differ. Its place therefore
    bounds the size of a partner, and tokens without a partner that small are
    dropped before nodes are paired. Texts that resemble a large group but do
-   not link to it have their own shingles first and drop out here.
+   not link to it have their own shingles first and drop out here. Each token
+   also carries the few before it, so that nodes which share a long passage are
+   paired about once, not once for each of its tokens.
 5. Pairs must pass the other orders' prefixes, the size bound and a bound on
    the symmetric difference before their sets are compared.
 
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.arrow_text import in_small_batches, mix, shingle_sets, text_slices
@@ -45,6 +47,8 @@ MIN_FREQUENT = 32
 COUNTED_TOGETHER = 1_000_000
 # Tokens by which the first pass groups nodes.
 LEADING = 8
+# Preceding tokens by which the second pass sees that a pair met before.
+EARLIER = 8
 # Further token orders whose prefixes must also meet, and bits kept of each.
 ORDERS, ORDER_WORDS = 2, 4
 # 64-bit words of the parity sketch that bounds the symmetric difference.
@@ -268,14 +272,17 @@ def link_similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: st
               .select("node", component, F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
               .withColumn("largest", _largest_partner(percent)))
     open_tokens = _open_tokens(tokens)
-    rest = materialise(tokens.join(open_tokens, "token").where("smallest <= largest").drop("place", "smallest")
+    rest = materialise(tokens.join(open_tokens, "token").where("smallest <= largest").drop("smallest")
                        .distinct(), "postings")
-    rest = rest.join(_open_tokens(rest).drop("smallest"), "token")
-    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n", "largest")])
-                   for s in "ab")
+    before = Window.partitionBy("node").orderBy("place").rowsBetween(-EARLIER, -1)
+    rest = (rest.join(_open_tokens(rest).drop("smallest"), "token")
+            .withColumn("earlier", F.collect_list("token").over(before)))
+    left, right = (rest.select("token", *[F.col(c).alias(f"{c}_{s}") for c in
+                                          ("node", "component", "n", "largest", "earlier")]) for s in "ab")
     across = (left.join(right, "token")
               .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-                     & (F.col("n_a") <= F.col("largest_b")) & (F.col("n_b") <= F.col("largest_a")))
+                     & (F.col("n_a") <= F.col("largest_b")) & (F.col("n_b") <= F.col("largest_a"))
+                     & ~F.arrays_overlap("earlier_a", "earlier_b"))
               .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
     groups = connected_components(near.unionByName(
         _linked(across, sets, docs, id_col, text_col, width, percent)))
