@@ -11,9 +11,9 @@ they can match:
 2. Runs whose anchor occurs once have no repeats. Runs with equal bytes are
    repeated throughout, which settles exact copies by counting.
 3. For anchors with several different runs, one run of each kind goes to a
-   suffix array. Suffixes that agree on ``length`` bytes stand together there;
-   all but the smallest position among them have a longest previous factor of
-   at least ``length``, all but the largest a next one.
+   suffix array. The nearest suffixes in its order that start at a smaller
+   position give each suffix its longest previous factor. Where that reaches
+   ``length`` bytes, an earlier copy exists.
 
 Anchors with more different runs than a suffix array should hold are settled
 by counting the hashes of all their strings instead.
@@ -91,19 +91,78 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
         find, "doc_id long, key binary, anchor long, digest long, start long, last long")
 
 
-def _ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of each suffix by its first ``length`` bytes, by prefix doubling."""
+def _prefix_ranks(data: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
+    """Ranks of all suffixes by their first 1, 2, 4, 7, 14, ... and ``length`` bytes.
+
+    Each entry is (bytes compared, rank per suffix); the last one gives the order
+    of the suffix array.
+    """
     padded = np.concatenate((data, np.zeros(8, np.uint8))).astype(np.int64)
-    joined = np.zeros(len(data), np.int64)
+    joined, levels = np.zeros(len(data), np.int64), []
     for k in range(7):
         joined = joined << 8 | padded[k:len(data) + k]
+        if k in (0, 1, 3):
+            levels.append((k + 1, joined.astype(np.uint32)))
     ranks, known = np.unique(joined, return_inverse=True)[1].astype(np.int64), 7
+    levels.append((known, ranks.astype(np.int32)))
     while known < length:
         step = min(known, length - known)
         after = np.concatenate((ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64)))
         ranks = np.unique(ranks << 32 | after, return_inverse=True)[1].astype(np.int64)
         known += step
-    return ranks
+        levels.append((known, ranks.astype(np.int32)))
+    return levels
+
+
+def _previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value the index of the nearest smaller one before it, or -1.
+
+    Minima of blocks of 1, 2, 4, ... values form a tree. Each search climbs until
+    the block on its left holds a smaller value, then descends to the last one.
+    """
+    tree = [values]
+    while len(tree[-1]) > 1:
+        low = tree[-1]
+        if len(low) % 2:
+            low = tree[-1] = np.append(low, np.iinfo(low.dtype).max)
+        tree.append(np.minimum(low[::2], low[1::2]))
+    found = np.full(len(values), -1)
+    who = at = np.arange(len(values))
+    for level, low in enumerate(tree):
+        hit = (at % 2 == 1) & (low[at - 1] < values[who])
+        block, own = at[hit] - 1, values[who[hit]]
+        for below in reversed(tree[:level]):
+            block = 2 * block + (below[2 * block + 1] < own)
+        found[who[hit]] = block
+        who, at = who[~hit], at[~hit] // 2
+    return found
+
+
+def _common_bytes(a: np.ndarray, b: np.ndarray, levels: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """How many bytes the suffixes at ``a`` and ``b`` share, up to the last level's."""
+    length, end = levels[-1][0], len(levels[-1][1]) - 1
+    shared = np.zeros(len(a), np.int64)
+    for known, ranks in reversed(levels):
+        same = ranks[np.minimum(a + shared, end)] == ranks[np.minimum(b + shared, end)]
+        shared += known * (same & (shared < length))
+    return np.minimum(shared, length)
+
+
+def _previous_factors(order: np.ndarray, levels: list[tuple[int, np.ndarray]], later: bool = False) -> np.ndarray:
+    """The longest previous factor of each suffix in ``order``, the suffix array.
+
+    That is the longest beginning of the suffix that also starts at a smaller
+    position. The suffixes nearest in order with a smaller position, before and
+    after it, share the most with it. With ``later``, larger positions count instead.
+    """
+    places = -order if later else order
+    before = _previous_smaller(places)
+    after = len(order) - 1 - _previous_smaller(places[::-1])[::-1]
+    longest = np.zeros(len(order), np.int64)
+    for near in (before, after):
+        has = np.flatnonzero((near >= 0) & (near < len(order)))
+        longest[has] = np.maximum(longest[has], _common_bytes(order[has], order[near[has]], levels))
+    return longest
 
 
 def _repeated_starts(runs: list[bytes], length: int, keep_first: bool) -> list[np.ndarray]:
@@ -114,14 +173,14 @@ def _repeated_starts(runs: list[bytes], length: int, keep_first: bool) -> list[n
     data = np.frombuffer(b"".join(runs), np.uint8)
     sizes = np.array([len(run) for run in runs])
     begins = np.concatenate(([0], np.cumsum(sizes)))
-    ranks = _ranks(data, length)
+    levels = _prefix_ranks(data, length)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(begins[:-1], begins[1:])])
-    order = np.lexsort((starts, ranks[starts]))
-    same = ranks[starts[order]][1:] == ranks[starts[order]][:-1]
-    has_previous = np.concatenate(([False], same))
-    found = has_previous if keep_first else has_previous | np.concatenate((same, [False]))
+    order = starts[np.lexsort((starts, levels[-1][1][starts]))]
+    found = _previous_factors(order, levels) >= length
+    if not keep_first:
+        found |= _previous_factors(order, levels, later=True) >= length
     repeated = np.zeros(len(data), bool)
-    repeated[starts[order][found]] = True
+    repeated[order[found]] = True
     return [np.flatnonzero(repeated[a:b]) for a, b in zip(begins[:-1], begins[1:])]
 
 

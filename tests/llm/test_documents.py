@@ -15,7 +15,7 @@ from encore.llm.packing import SequencePacker
 from encore.llm.personal_data import find_personal_data, redact_personal_data, rule_spans, train_personal_data_tagger
 from encore.llm.quality_classifier import score_quality, train_quality_model
 from encore.llm.quality_rules import apply_quality_rules
-from encore.llm.repeated_text import find_repeated_text, without_spans
+from encore.llm.repeated_text import _prefix_ranks, _previous_factors, find_repeated_text, without_spans
 
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -109,6 +109,22 @@ def test_repeated_text_matches_every_string(docs, texts, keep_first):
     assert {(-1 if r.doc_id is None else r.doc_id, r.text or ""): bytes(r.kept) for r in got} == want
 
 
+@pytest.mark.parametrize("letters", [b"a", b"ab", b"abc\0"])
+def test_previous_factors_match_comparing_all_positions(letters):
+    rng, length = random.Random(7), 20
+    for size in (20, 21, 90, 150):
+        data = bytes(rng.choices(letters, k=size))
+        levels = _prefix_ranks(np.frombuffer(data, np.uint8), length)
+        starts = np.arange(size - length + 1)
+        order = starts[np.lexsort((starts, levels[-1][1][starts]))]
+        for later in (False, True):
+            got = dict(zip(order.tolist(), _previous_factors(order, levels, later).tolist()))
+            for at in starts.tolist():
+                others = range(at + 1, len(starts)) if later else range(at)
+                assert got[at] == max((next((k for k in range(length) if data[at + k] != data[other + k]), length)
+                                       for other in others), default=0)
+
+
 def test_rules_count_words_and_judge_hosts(docs):
     for row in apply_quality_rules(docs.withColumn("copy", F.col("text"))).collect():
         words = words_of(row.copy)
