@@ -148,21 +148,23 @@ def _common_bytes(a: np.ndarray, b: np.ndarray, levels: list[tuple[int, np.ndarr
     return np.minimum(shared, length)
 
 
-def _previous_factors(order: np.ndarray, levels: list[tuple[int, np.ndarray]], later: bool = False) -> np.ndarray:
+def _previous_factors(order: np.ndarray, levels: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The longest previous factor of each suffix in ``order``, the suffix array.
 
     That is the longest beginning of the suffix that also starts at a smaller
     position. The suffixes nearest in order with a smaller position, before and
-    after it, share the most with it. With ``later``, larger positions count instead.
+    after it, share the most with it. Returns the lengths and where the earlier
+    copies start (-1 for none).
     """
-    places = -order if later else order
-    before = _previous_smaller(places)
-    after = len(order) - 1 - _previous_smaller(places[::-1])[::-1]
-    longest = np.zeros(len(order), np.int64)
+    before = _previous_smaller(order)
+    after = len(order) - 1 - _previous_smaller(order[::-1])[::-1]
+    longest, source = np.zeros(len(order), np.int64), np.full(len(order), -1)
     for near in (before, after):
         has = np.flatnonzero((near >= 0) & (near < len(order)))
-        longest[has] = np.maximum(longest[has], _common_bytes(order[has], order[near[has]], levels))
-    return longest
+        shared = _common_bytes(order[has], order[near[has]], levels)
+        longer = shared > longest[has]
+        longest[has[longer]], source[has[longer]] = shared[longer], order[near[has[longer]]]
+    return longest, source
 
 
 def _repeated_starts(runs: list[bytes], length: int, keep_first: bool) -> list[np.ndarray]:
@@ -176,11 +178,11 @@ def _repeated_starts(runs: list[bytes], length: int, keep_first: bool) -> list[n
     levels = _prefix_ranks(data, length)
     starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(begins[:-1], begins[1:])])
     order = starts[np.lexsort((starts, levels[-1][1][starts]))]
-    found = _previous_factors(order, levels) >= length
-    if not keep_first:
-        found |= _previous_factors(order, levels, later=True) >= length
+    longest, source = _previous_factors(order, levels)
     repeated = np.zeros(len(data), bool)
-    repeated[order[found]] = True
+    repeated[order[longest >= length]] = True
+    if not keep_first:  # every first copy is the nearest earlier one of some other
+        repeated[source[longest >= length]] = True
     return [np.flatnonzero(repeated[a:b]) for a, b in zip(begins[:-1], begins[1:])]
 
 

@@ -117,12 +117,10 @@ def test_previous_factors_match_comparing_all_positions(letters):
         levels = _prefix_ranks(np.frombuffer(data, np.uint8), length)
         starts = np.arange(size - length + 1)
         order = starts[np.lexsort((starts, levels[-1][1][starts]))]
-        for later in (False, True):
-            got = dict(zip(order.tolist(), _previous_factors(order, levels, later).tolist()))
-            for at in starts.tolist():
-                others = range(at + 1, len(starts)) if later else range(at)
-                assert got[at] == max((next((k for k in range(length) if data[at + k] != data[other + k]), length)
-                                       for other in others), default=0)
+        same = lambda x, y: next((k for k in range(length) if data[x + k] != data[y + k]), length)
+        for at, longest, source in zip(order.tolist(), *map(np.ndarray.tolist, _previous_factors(order, levels))):
+            assert longest == max((same(at, other) for other in range(at)), default=0)
+            assert source < at and longest == (same(at, source) if source >= 0 else 0)
 
 
 def test_rules_count_words_and_judge_hosts(docs):
