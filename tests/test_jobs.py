@@ -1,6 +1,7 @@
 """Jobs over the sf0.01 tables that have no plain-SQL statement."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from encore import jobs
@@ -88,6 +89,19 @@ def test_upgrades_are_learned_from_the_past_only(spark):
     assert {r["userid"] for r in listener_models.upgrade_propensity(events).collect()} == {1, 2, 5}
 
 
+def _after_observing(spark, job, data_dir):
+    """A job's rows in a session that has observed metrics, as a warehouse refresh does."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    return job(spark, data_dir).collect()
+
+
+def test_upgrades_are_scored_after_metrics_were_observed(spark, small_dir):
+    rows = _after_observing(spark, jobs.upgrade_propensity, small_dir)
+    assert rows and all(0 <= r["upgrade_score"] <= 1 for r in rows)
+
+
 def test_nothing_is_recommended_without_a_matched_play(spark):
     plays = spark.createDataFrame([(1, None), (2, None)], "userid int, songid string")
     assert listener_models.song_recommendations(plays).count() == 0
