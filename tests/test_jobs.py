@@ -102,6 +102,11 @@ def test_upgrades_are_scored_after_metrics_were_observed(spark, small_dir):
     assert rows and all(0 <= r["upgrade_score"] <= 1 for r in rows)
 
 
+def test_churn_is_scored_after_metrics_were_observed(spark, small_dir):
+    rows = _after_observing(spark, jobs.churn_prediction, small_dir)
+    assert rows and all(0 <= r["churn_probability"] <= 1 for r in rows)
+
+
 def test_nothing_is_recommended_without_a_matched_play(spark):
     plays = spark.createDataFrame([(1, None), (2, None)], "userid int, songid string")
     assert listener_models.song_recommendations(plays).count() == 0
