@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.calendar import epoch_ms_to_time, hour_of, iso_week, weekday_from_sunday
+from encore.functions.keys import text_digest
 from encore.operators.graph import pagerank
 from encore.operators.matching import match_tolerant
 from encore.operators.ordering import previous_in_order, running_sum_in_order
@@ -258,10 +259,15 @@ def late_arrivals_by_file(events: DataFrame) -> DataFrame:
 
 
 def duplicate_event_rows(events: DataFrame) -> DataFrame:
-    """Groups of event-log rows identical in every column, with their size."""
-    return (events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2)
-            .select("log_file", "ts", "session_id", "item_in_session", "user_id", "page", "copies"))
+    """Groups of event-log rows identical in every column, with their size.
+
+    Texts that aren't shown are compared by digest, so that they needn't be shuffled.
+    """
+    shown = ["log_file", "ts", "session_id", "item_in_session", "user_id", "page"]
+    texts = [name for name, kind in events.dtypes if kind == "string" and name not in shown]
+    numbers = [name for name in events.columns if name not in [*shown, *texts]]
+    return (events.groupBy(*shown, *numbers, text_digest(texts).alias("_texts")).agg(F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2).select(*shown, "copies"))
 
 
 def page_counts_by_level(events: DataFrame) -> DataFrame:

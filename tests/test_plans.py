@@ -62,3 +62,18 @@ def test_time_dimension_holds_exactly_the_fact_seconds(spark, small_dir):
     time_seconds = dimensions.time_dim(ev).select("start_time")
     assert time_seconds.count() == fact_seconds.count()
     assert time_seconds.exceptAll(fact_seconds).count() == 0
+
+
+def test_repeated_events_are_found_without_shuffling_long_texts(spark, small_dir):
+    plan = plan_of(jobs.duplicate_event_rows(spark, small_dir))
+    after_shuffle = plan[:plan.index("Exchange")]
+    assert "log_file" in after_shuffle and "user_agent" not in after_shuffle and "location" not in after_shuffle
+
+
+def test_repeated_events_are_equal_in_every_text(spark):
+    # Made up for the test: texts that read the same when joined, and NULL beside ''.
+    rows = [("f", 1, 2, 0, "u", "p", first, last) for first, last in
+            [("ab", "c"), ("a", "bc"), (None, "abc"), ("", "abc"), ("ab", "c"), (None, "abc")]]
+    events = spark.createDataFrame(rows, "log_file string, ts long, session_id long, item_in_session int, "
+                                         "user_id string, page string, first_name string, last_name string")
+    assert [r["copies"] for r in reports.duplicate_event_rows(events).collect()] == [2, 2]
