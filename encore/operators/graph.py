@@ -1,7 +1,8 @@
 """PageRank over a weighted directed graph held as DataFrames.
 
 Each iteration is one join of the edge list with the current scores and one
-grouped sum by destination, all on executors. Mass on nodes without outgoing
+grouped sum by destination, all on executors. The edges stay where they are, kept
+by source, and only scores move to them, never through the driver. Mass on nodes without outgoing
 edges (dangling nodes) is spread evenly over all nodes. Every iteration's
 scores are written to a scratch folder under the shared checkpoint root and
 read back, which keeps the query plan the same size however many iterations
@@ -25,9 +26,13 @@ log = logging.getLogger(__name__)
 
 _SCORES = "node string, has_out boolean, score double"
 _SCORES_WITH_OLD = _SCORES + ", _old double"
-# Score vectors up to this many nodes (counted before iterating) are broadcast
-# to the edge scan instead of shuffling the edges every iteration.
-MAX_BROADCAST_NODES = 2_000_000
+# Edges that one task sends scores along.
+EDGES_PER_TASK = 500_000
+
+
+def _along(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Links with the score of their source. A broadcast would pass all scores through the driver."""
+    return links.join(ranks.select(F.col("node").alias("src"), "score").hint("shuffle_hash"), "src")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
@@ -44,6 +49,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     e.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
+    tasks = max(spark.sparkContext.defaultParallelism, links.count() // EDGES_PER_TASK)
+    links = links.repartition(tasks, "src").persist()
     nodes = (e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
              .join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
@@ -61,10 +68,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         base = (1.0 - damping) / n + damping * dangling / n
         # Contributions along edges, plus a zero row per node that carries its
         # flags and old score, summed in a single aggregation.
-        scores = ranks.select(F.col("node").alias("src"), "score")
-        if n <= MAX_BROADCAST_NODES:
-            scores = F.broadcast(scores)
-        sent = links.join(scores, "src").select(
+        sent = _along(links, ranks).select(
             F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("has_out"),
             (F.col("p") * F.col("score")).alias("c"), F.lit(None).cast("double").alias("_old"))
         kept = ranks.select("node", "has_out", F.lit(0.0).alias("c"), F.col("score").alias("_old"))
@@ -87,5 +91,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             break
     else:
         raise RuntimeError(f"scores still change by {stats['delta']} after {max_iterations} iterations")
+    links.unpersist()
     log.info("pagerank: %d nodes, %d iterations", n, iterations)
     return ranks.select("node", "score")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from encore.operators.graph import pagerank
+from encore.operators.graph import _along, pagerank
 from encore.operators.matching import match_exact, match_tolerant
 from encore.operators.numbering import bucketed_row_number, ascending_nulls_last, global_row_number, latest_per_key
 from encore.operators.ordering import previous_in_order, running_sum_in_order
@@ -132,3 +132,11 @@ def test_bucketed_row_number_equals_one_window(spark):
     assert [tuple(r)[:3] for r in got.orderBy("row_number").collect()] == expected
     assert got.agg(F.min("row_number"), F.max("row_number")).first() == (11, 410)
     assert bucketed_row_number(df.limit(0), order, bucket).count() == 0
+
+
+def test_pagerank_scores_reach_the_links_without_the_driver(spark):
+    links = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, p double")
+    joined = _along(links, spark.createDataFrame([("a", 0.5), ("b", 0.5)], "node string, score double"))
+    assert joined.count() == 2
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
