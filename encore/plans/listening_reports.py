@@ -190,27 +190,30 @@ def suggest_catalogue_matches(unmatched: DataFrame, staged_songs: DataFrame) ->
     """For songs and artists that match nothing, the catalogue song that reads most alike.
 
     ``unmatched`` holds ``song``, ``artist`` and ``plays``. Texts are compared as sets of
-    words. Sets that share four fifths of their words share one of their few rarest,
-    so only texts with such a word in common are compared.
+    words. Sets that share four fifths of their words share two of their few rarest, so
+    only texts with such a pair in common are compared. One word is like itself only.
     """
     played = unmatched.select("song", "artist", "plays", _words("song", "artist").alias("words"))
     titles = staged_songs.where("song_id is not null and title is not null and artist_name is not null").groupBy(
         F.array_sort(_words("title", "artist_name")).alias("words")).agg(F.min("song_id").alias("songid"))
     frequency = titles.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-    def by_rare_words(rows: DataFrame, key: list[str]) -> DataFrame:
+    def by_rare_pairs(rows: DataFrame, key: list[str]) -> DataFrame:
         words = rows.select(*key, "words", F.explode("words").alias("word")).join(frequency, "word", "left")
         ranked = words.groupBy(*key, "words").agg(F.sort_array(F.collect_list(
             F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word"))).alias("ranked"))
         size = F.size("words")
-        needed = size - F.ceil(size * ALIKE_PERCENT / 100).cast("int") + 1
-        return ranked.select(*key, "words", F.explode(F.slice("ranked", 1, needed)).alias("rare")).select(
-            *key, "words", "rare.word")
-
-    left = by_rare_words(played, ["song", "artist", "plays"]).withColumnRenamed("words", "played_words")
+        needed = size - F.ceil(size * ALIKE_PERCENT / 100).cast("int") + 2
+        rare = F.col("rare.word")
+        pairs = F.flatten(F.transform(rare, lambda first, i: F.transform(
+            F.slice(rare, i + 2, F.size(rare)), lambda second: F.concat_ws(" ", first, second))))
+        return ranked.select(*key, "words", F.slice("ranked", 1, needed).alias("rare")).select(
+            *key, "words", F.explode(F.when(size == 1, rare).otherwise(pairs)).alias("pair"))
+
+    left = by_rare_pairs(played, ["song", "artist", "plays"]).withColumnRenamed("words", "played_words")
     both = F.size(F.array_intersect("played_words", "words"))
     either = F.size("played_words") + F.size("words") - both
-    alike = left.join(by_rare_words(titles, ["songid"]), "word").where(both * 100 >= either * ALIKE_PERCENT)
+    alike = left.join(by_rare_pairs(titles, ["songid"]), "pair").where(both * 100 >= either * ALIKE_PERCENT)
     best = F.min_by(F.struct("songid", (both / either).alias("similarity")), F.struct(-(both / either), F.col("songid")))
     return alike.groupBy("song", "artist", "plays").agg(best.alias("best")).select(
         "song", "artist", "plays", "best.songid", "best.similarity")

@@ -3,7 +3,7 @@
 import pytest
 
 from encore import jobs
-from encore.plans import facts, reports
+from encore.plans import facts, listening_reports, reports
 from encore.sources.inputs import staged_events, staged_songs
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -77,3 +77,15 @@ def test_repeated_events_are_equal_in_every_text(spark):
     events = spark.createDataFrame(rows, "log_file string, ts long, session_id long, item_in_session int, "
                                          "user_id string, page string, first_name string, last_name string")
     assert [r["copies"] for r in reports.duplicate_event_rows(events).collect()] == [2, 2]
+
+
+def test_likely_matches_are_compared_by_pairs_of_rare_words(spark):
+    songs = spark.createDataFrame([("S1", "one", "one"), ("S2", "one two", "three four five"), ("S3", "six", "seven")],
+                                  "song_id string, title string, artist_name string")
+    played = spark.createDataFrame([("One!", "ONE", 1), ("four, three", "two one", 2), ("six", "one", 3), ("seven", "six", 4)],
+                                   "song string, artist string, plays long")
+    found = listening_reports.suggest_catalogue_matches(played, songs)
+    assert {(r["plays"], r["songid"], r["similarity"]) for r in found.collect()} == {
+        (1, "S1", 1.0), (2, "S2", 0.8), (4, "S3", 1.0)}
+    joins = [line for line in plan_of(found).splitlines() if "Join [pair" in line]
+    assert joins
