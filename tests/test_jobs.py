@@ -1,6 +1,10 @@
 """Jobs over the sf0.01 tables that have no plain-SQL statement."""
 
+import random
+
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -136,6 +140,23 @@ def test_recommendations_and_segments_shape(spark, small_dir):
     assert segments.count() == jobs.users_latest(spark, small_dir).count()
 
 
+def test_recommendations_need_not_score_every_song(spark):
+    rnd = random.Random(3)
+    plays = spark.createDataFrame([(user, song, float(rnd.randint(1, 9))) for user in range(60)
+                                   for song in rnd.sample(range(400), 12)], "userid int, song int, plays float")
+    model = ALS(userCol="userid", itemCol="song", ratingCol="plays", implicitPrefs=True, rank=4, seed=1).fit(plays)
+    expected = {r[0]: r[1] for r in model.recommendForAllUsers(5).collect()}
+    for leading in (3, 150, 1000):  # few users, some and all are done with so many songs
+        found = listener_models.recommend_for_all_users(model, 5, leading)
+        assert found.schema["recommendations"].dataType.simpleString() == "array<struct<song:int,rating:float>>"
+        assert {r[0]: r[1] for r in found.collect()} == expected
+    # Two long songs settle it, whatever shorter ones are left out.
+    songs = np.zeros((3 * listener_models.SONGS_TOGETHER, 2), np.float32)
+    songs[:2] = [[9, 0], [8, 0]]
+    places, scores, done = listener_models._best_of_leading(np.ones((1, 2), np.float32), songs, 2, 0.5)
+    assert places.tolist() == [[0, 1]] and scores.tolist() == [[9, 8]] and done.tolist() == [True]
+
+
 def test_lost_session_events_are_the_missing_numbers(spark, small_dir):
     staged = jobs.ingest.stage_events(jobs.log_lines(spark, small_dir))[0].where("sessionid is not null")
     seen = {}
